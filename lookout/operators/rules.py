@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookout.functions import entity_key, sorted_distinct
-from lookout.operators.features import CERT_FEATURES, DOMAIN_FEATURES, DOMAINS, ENRON_FEATURES, LANL_FEATURES
+from lookout.operators.features import (
+    AUTH_WEEKLY_FEATURES_SQL,
+    CERT_FEATURES,
+    CERT_WEEKLY_FEATURES_SQL,
+    DOMAIN_FEATURES,
+    DOMAINS,
+    EMAIL_WEEKLY_FEATURES_SQL,
+    ENRON_FEATURES,
+    LANL_FEATURES,
+)
 
 EVIDENCE_FEATURES = CERT_FEATURES + LANL_FEATURES + ENRON_FEATURES
 
@@ -191,3 +200,86 @@ def tag_counts(tagged: DataFrame, tags_col: str = "mitre_tags") -> DataFrame:
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables stating what the jobs above return.
+
+USER_WEEK_EVIDENCE_SQL = f"""
+WITH c AS ({CERT_WEEKLY_FEATURES_SQL}), l AS ({AUTH_WEEKLY_FEATURES_SQL}), e AS ({EMAIL_WEEKLY_FEATURES_SQL}),
+u AS (SELECT "user", week FROM c UNION SELECT "user", week FROM l UNION SELECT "user", week FROM e)
+SELECT u."user" || '|' || strftime(u.week, '%Y-%m-%d') AS "key", u."user", u.week,
+       c.logons, c.logoffs, c.unique_pcs, c.offhour_logons, c.file_ops, c.file_writes, c.bytes_total,
+       c.usb_events, c.usb_mounts,
+       l.auth_events, l.auth_success, l.uniq_src, l.uniq_dst, l.night_auth, l.success_rate,
+       e.emails, e.mean_len, e.kw_hits,
+       c."user" IS NOT NULL AS in_cert, l."user" IS NOT NULL AS in_lanl, e."user" IS NOT NULL AS in_enron
+FROM u LEFT JOIN c ON u."user" = c."user" AND u.week = c.week
+       LEFT JOIN l ON u."user" = l."user" AND u.week = l.week
+       LEFT JOIN e ON u."user" = e."user" AND u.week = e.week
+"""
+
+USER_WEEK_UNIVERSE_SQL = f"""
+SELECT "key", "user", week, in_cert, in_lanl, in_enron,
+       CAST(in_cert AS INTEGER) + CAST(in_lanl AS INTEGER) + CAST(in_enron AS INTEGER) AS domains
+FROM ({USER_WEEK_EVIDENCE_SQL})
+"""
+
+RULE_SQL = {
+    "offhours_access": "coalesce(offhour_logons, 0) >= 3",
+    "multi_host_access": "coalesce(unique_pcs, 0) >= 4",
+    "write_burst": "(coalesce(file_writes, 0) >= 40 OR coalesce(file_ops, 0) >= 100)",
+    "large_bytes": "coalesce(bytes_total, 0) >= 500000000",
+    "usb_activity": "coalesce(usb_mounts, 0) >= 1",
+    "auth_fail_spike": "coalesce(auth_events - auth_success, 0) >= 6",
+    "low_success_rate": "coalesce(success_rate < 0.75, false)",
+    "night_auth_spike": "coalesce(night_auth, 0) >= 5",
+    "host_sprawl": "(coalesce(uniq_src, 0) >= 5 OR coalesce(uniq_dst, 0) >= 7)",
+    "neg_keyword_spike": "coalesce(kw_hits, 0) >= 5",
+    "email_surge": "coalesce(emails, 0) >= 80",
+}
+
+RULE_INDICATORS_SQL = (
+    "SELECT \"key\", "
+    + ", ".join(f"{cond} AS {name}" for name, cond in RULE_SQL.items())
+    + f" FROM ({USER_WEEK_EVIDENCE_SQL})"
+)
+
+MITRE_TAGS_SQL = (
+    "SELECT \"key\", list_sort(list_distinct(list_filter(["
+    + ", ".join(f"CASE WHEN {n} THEN '{TAGS[n]}' END" for n in RULE_NAMES)
+    + f"], lambda x: x IS NOT NULL))) AS mitre_tags FROM ({RULE_INDICATORS_SQL})"
+)
+
+RULE_FIRE_COUNTS_SQL = (
+    f"WITH r AS ({RULE_INDICATORS_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT '{n}' AS rule, CAST(count(*) FILTER (WHERE {n}) AS BIGINT) AS n_weeks, "
+        f"count(*) FILTER (WHERE {n}) / count(*) AS share FROM r"
+        for n in RULE_NAMES
+    )
+)
+
+TAG_COUNTS_ALL_WEEKS_SQL = f"""
+SELECT tag, CAST(count(*) AS BIGINT) AS "count"
+FROM (SELECT unnest(mitre_tags) AS tag FROM ({MITRE_TAGS_SQL})) GROUP BY tag
+"""
+
+AUTH_BRUTE_FORCE_WEEKS_SQL = f"""
+WITH a AS ({AUTH_WEEKLY_FEATURES_SQL}),
+f AS (SELECT "user" || '|' || strftime(week, '%Y-%m-%d') AS "key", auth_events - auth_success AS failures, *,
+             {RULE_SQL["auth_fail_spike"]} AS r6, {RULE_SQL["low_success_rate"]} AS r7,
+             {RULE_SQL["night_auth_spike"]} AS r8, {RULE_SQL["host_sprawl"]} AS r9 FROM a)
+SELECT "key", failures, auth_events, success_rate, night_auth, uniq_src, uniq_dst,
+       list_sort(list_filter([CASE WHEN r6 THEN '{TAGS["auth_fail_spike"]}' END,
+                              CASE WHEN r7 THEN '{TAGS["low_success_rate"]}' END,
+                              CASE WHEN r8 THEN '{TAGS["night_auth_spike"]}' END,
+                              CASE WHEN r9 THEN '{TAGS["host_sprawl"]}' END], lambda x: x IS NOT NULL)) AS tags
+FROM f WHERE r6 OR r7 OR r8 OR r9
+ORDER BY failures DESC, "key" ASC LIMIT 30
+"""
+
+USB_EXFIL_WEEKS_SQL = f"""
+SELECT "user" || '|' || strftime(week, '%Y-%m-%d') AS "key", "user", week, usb_mounts, bytes_total, file_writes
+FROM ({CERT_WEEKLY_FEATURES_SQL}) WHERE usb_mounts >= 1 AND bytes_total >= 500000000
+"""
