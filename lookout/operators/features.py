@@ -396,7 +396,7 @@ FROM auth_log GROUP BY status
 
 # Sender user, send time, body length and keyword flag of each message.
 EMAIL_PARSED_SQL = r"""
-SELECT msg_id, "date", "from", subject, body,
+SELECT msg_id, "date", "from", "to", subject, body,
        nullif(regexp_extract("from", '^([^@\s>]+)', 1), '') AS "user",
        coalesce(
          try_strptime("date", '%Y-%m-%d %H:%M:%S'),

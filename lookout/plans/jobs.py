@@ -16,7 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookout.functions import entity_key
+from lookout.functions import entity_key, week_start
+from lookout.operators import approx, graph, quality
 from lookout.operators import features as fe
 from lookout.operators import rules as R
 from lookout.operators.autoencoder import history_frame, model_frame
@@ -27,8 +28,8 @@ from lookout.operators.reports import top_by
 from lookout.operators.scoring import validation_thresholds
 from lookout.plans import detection as D
 from lookout.session import prepare_session, run_dir
-from lookout.sources import storage
-from lookout.sources.tables import TABLES, read_sources
+from lookout.sources import loaders, storage
+from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read_sources, read_table
 
 log = logging.getLogger("lookout")
 
@@ -357,3 +358,96 @@ def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:
     storage.write_parquet_folder(D.top_tags(D.tag_frequency(enriched), 20), f"{folder}/reports/top20_tags")
     _report(det, f"{folder}/reports")
     return enriched
+
+
+# --------------------------------------------------------------------------- source quality
+
+# The collection span of the stored logs: 25 Monday-to-Sunday weeks.
+COLLECTION_SPAN = ("2025-01-06 00:00:00", "2025-06-30 00:00:00")
+
+
+def source_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.source_quality(_sources(spark, base_dir), COLLECTION_SPAN)
+
+
+def duplicate_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_audit(_sources(spark, base_dir))
+
+
+def hot_user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.hot_users(_sources(spark, base_dir))
+
+
+def offhours_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.hour_profile(_sources(spark, base_dir))
+
+
+def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.schema_report(spark, _sources(spark, base_dir))
+
+
+def quarantine_invalid_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of set-aside rows per source and reason; the rows themselves are written unchanged."""
+    counts, rows = quality.quarantine_counts(_sources(spark, base_dir))
+    folder = run_dir(spark, "quarantine")
+    for name, df in rows.items():
+        storage.write_parquet_folder(df, f"{folder}/{name}")
+    return counts
+
+
+def capped_source_read(spark: SparkSession, base_dir: str, limit: int = 1000) -> DataFrame:
+    """Desktop features over at most ``limit`` rows of each desktop log, for a quick run."""
+    s = read_capped_sources(spark, base_dir, {"logon": limit, "file": limit, "device": limit})
+    return fe.cert_weekly_features(s.logon, s.file, s.device)
+
+
+# --------------------------------------------------------------------------- validated loading
+
+
+def load_cert_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = LogSources(**{k: read_table(spark, base_dir, k, declared=True) for k in ("logon", "file", "device")})
+    canonical, quarantine = loaders.cert_events(src)
+    return loaders.write_loaded(canonical, quarantine, run_dir(spark, "load-cert"), partition_by=["source"])
+
+
+def load_auth_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    canonical, quarantine = loaders.auth_events(read_table(spark, base_dir, "auth", declared=True))
+    return loaders.write_loaded(canonical, quarantine, run_dir(spark, "load-auth"))
+
+
+def load_email_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    canonical, quarantine = loaders.email_events(read_table(spark, base_dir, "email", declared=True))
+    return loaders.write_loaded(canonical, quarantine, run_dir(spark, "load-email"))
+
+
+# --------------------------------------------------------------------------- host graphs
+
+
+def auth_lateral_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    auth = _sources(spark, base_dir).auth
+    return graph.lateral_reach(fe.auth_attempts(auth), fe.auth_weekly_features(auth))
+
+
+def host_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    auth = _sources(spark, base_dir).auth
+    attempts = auth.where(F.col("time").isNotNull()).withColumn("week", week_start("time"))
+    return graph.weekly_components(attempts)
+
+
+# --------------------------------------------------------------------------- estimates
+
+
+def approx_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.active_users(_sources(spark, base_dir))
+
+
+def approx_distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.distinct_hosts(_sources(spark, base_dir).auth)
+
+
+def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.feature_quantiles(_per_domain(spark, base_dir))
+
+
+def approx_top_dst_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.top_destinations(_sources(spark, base_dir).auth)
