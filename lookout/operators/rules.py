@@ -205,7 +205,7 @@ def tag_counts(tagged: DataFrame, tags_col: str = "mitre_tags") -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the stored tables stating what the jobs above return.
 
-USER_WEEK_EVIDENCE_SQL = f"""
+EVIDENCE_WITH_FLAGS_SQL = f"""
 WITH c AS ({CERT_WEEKLY_FEATURES_SQL}), l AS ({AUTH_WEEKLY_FEATURES_SQL}), e AS ({EMAIL_WEEKLY_FEATURES_SQL}),
 u AS (SELECT "user", week FROM c UNION SELECT "user", week FROM l UNION SELECT "user", week FROM e)
 SELECT u."user" || '|' || strftime(u.week, '%Y-%m-%d') AS "key", u."user", u.week,
@@ -219,10 +219,14 @@ FROM u LEFT JOIN c ON u."user" = c."user" AND u.week = c.week
        LEFT JOIN e ON u."user" = e."user" AND u.week = e.week
 """
 
+USER_WEEK_EVIDENCE_SQL = (
+    'SELECT "key", "user", week, ' + ", ".join(EVIDENCE_FEATURES) + f" FROM ({EVIDENCE_WITH_FLAGS_SQL})"
+)
+
 USER_WEEK_UNIVERSE_SQL = f"""
 SELECT "key", "user", week, in_cert, in_lanl, in_enron,
        CAST(in_cert AS INTEGER) + CAST(in_lanl AS INTEGER) + CAST(in_enron AS INTEGER) AS domains
-FROM ({USER_WEEK_EVIDENCE_SQL})
+FROM ({EVIDENCE_WITH_FLAGS_SQL})
 """
 
 RULE_SQL = {

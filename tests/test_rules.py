@@ -22,7 +22,8 @@ def test_evidence_and_universe(tables):
     per_domain, con = tables
     ev = R.user_week_evidence(per_domain)
     cols = ["key", "user", "week", *R.EVIDENCE_FEATURES, "in_cert", "in_lanl", "in_enron"]
-    assert_same_rows(ev, R.USER_WEEK_EVIDENCE_SQL, con, cols)
+    assert_same_rows(ev, R.EVIDENCE_WITH_FLAGS_SQL, con, cols)
+    assert_same_rows(ev, R.USER_WEEK_EVIDENCE_SQL, con, ["key", "user", "week", *R.EVIDENCE_FEATURES])
     assert_same_rows(R.user_week_universe(per_domain), R.USER_WEEK_UNIVERSE_SQL, con)
 
 
