@@ -101,6 +101,11 @@ def device_weekly_counts(device: DataFrame) -> DataFrame:
     )
 
 
+def distinct_count(c: str, exact: bool = True) -> F.Column:
+    """Distinct non-null values; ``size(collect_set)`` where streaming needs it."""
+    return F.count_distinct(c) if exact else F.size(F.collect_set(c)).cast("long")
+
+
 def cert_weekly_features(
     logon: DataFrame, files: DataFrame, device: DataFrame, anchor_on_logon: bool = True
 ) -> DataFrame:
@@ -112,6 +117,14 @@ def cert_weekly_features(
     a logon row are kept, so file or device activity in a week without a
     logon row is dropped; otherwise every user-week of any log is kept.
     """
+    out = cert_rollup(cert_rows(logon, files, device))
+    if anchor_on_logon:
+        out = out.where(F.col("n_logon_rows") > 0)
+    return out.select("user", "week", *CERT_FEATURES)
+
+
+def cert_rows(logon: DataFrame, files: DataFrame, device: DataFrame) -> DataFrame:
+    """The three desktop logs projected to one narrow shape and stacked."""
     lg = timed_events(logon, "logon")
     fl = timed_events(files, "file")
     dv = timed_events(device, "device")
@@ -183,13 +196,18 @@ def cert_weekly_features(
             flag(word_is("action", "mount")) if has_action else zero,
         )
     )
-    rows = logon_rows.unionByName(file_rows).unionByName(device_rows)
+    # Without a workstation column, distinct workstations fall back to logon rows.
+    return logon_rows.unionByName(file_rows).unionByName(device_rows).withColumn("pc_known", F.lit(has_pc))
+
+
+def cert_rollup(rows: DataFrame, exact_distinct: bool = True) -> DataFrame:
+    """Roll stacked desktop rows up per user-week; keeps ``n_logon_rows``."""
     n_logon = _count_if(F.col("src") == 0)
-    out = rows.groupBy("user", "week").agg(
-        n_logon.alias("_n_logon"),
+    return rows.groupBy("user", "week").agg(
+        n_logon.alias("n_logon_rows"),
         F.sum("logon_hit").cast("long").alias("logons"),
         F.sum("logoff_hit").cast("long").alias("logoffs"),
-        (F.count_distinct("pc") if has_pc else n_logon).alias("unique_pcs"),
+        F.when(F.max("pc_known"), distinct_count("pc", exact_distinct)).otherwise(n_logon).alias("unique_pcs"),
         F.sum("off").cast("long").alias("offhour_logons"),
         F.sum("op").cast("long").alias("file_ops"),
         F.sum("write").cast("long").alias("file_writes"),
@@ -197,9 +215,6 @@ def cert_weekly_features(
         F.sum("act").cast("long").alias("usb_events"),
         F.sum("mount").cast("long").alias("usb_mounts"),
     )
-    if anchor_on_logon:
-        out = out.where(F.col("_n_logon") > 0)
-    return out.select("user", "week", *CERT_FEATURES)
 
 
 # --------------------------------------------------------------------------- authentication
@@ -224,7 +239,7 @@ def auth_attempts(auth: DataFrame) -> DataFrame:
     return ev.select(*cols, success.alias("success"))
 
 
-def auth_weekly_features(auth: DataFrame) -> DataFrame:
+def auth_weekly_features(auth: DataFrame, exact_distinct: bool = True) -> DataFrame:
     """The six authentication measures per source account and week."""
     ev = normalize_columns(auth, "auth")
     has_outcome = "success" in ev.columns or "status" in ev.columns
@@ -234,8 +249,8 @@ def auth_weekly_features(auth: DataFrame) -> DataFrame:
     g = a.groupBy("user", "week").agg(
         (F.count("success") if has_outcome else rows).alias("auth_events"),
         (F.coalesce(F.sum("success"), F.lit(0)).cast("long") if has_outcome else rows).alias("auth_success"),
-        (F.count_distinct("src_host") if has_src else rows).alias("uniq_src"),
-        (F.count_distinct("dst_host") if has_dst else rows).alias("uniq_dst"),
+        (distinct_count("src_host", exact_distinct) if has_src else rows).alias("uniq_src"),
+        (distinct_count("dst_host", exact_distinct) if has_dst else rows).alias("uniq_dst"),
         _count_if(off_hours("time", AUTH_HOURS)).alias("night_auth"),
     )
     return g.withColumn("success_rate", safe_ratio("auth_success", "auth_events"))

@@ -30,6 +30,9 @@ from lookout.plans import detection as D
 from lookout.session import prepare_session, run_dir
 from lookout.sources import loaders, storage
 from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read_sources, read_table
+from lookout.streaming import alerts as streaming_alerts
+from lookout.streaming import features as streaming_features
+from lookout.streaming import ingest as streaming_ingest
 
 log = logging.getLogger("lookout")
 
@@ -451,3 +454,45 @@ def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_dst_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.top_destinations(_sources(spark, base_dir).auth)
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def stream_cert_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Desktop features maintained by a stream over the three logs, read after all input is consumed."""
+    folder = run_dir(spark, "stream-cert")
+    _, table = streaming_features.run_cert_features(
+        spark, base_dir, streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
+    )
+    return streaming_features.current_cert(table)
+
+
+def stream_auth_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "stream-auth")
+    _, table = streaming_features.run_auth_features(
+        spark, base_dir, streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
+    )
+    return streaming_features.current_auth(table)
+
+
+def stream_email_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "stream-email")
+    _, table = streaming_features.run_email_features(
+        spark, base_dir, streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table"), f"{folder}/quarantine"
+    )
+    return streaming_features.current_email(table)
+
+
+def stream_ingest_cert(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "stream-ingest")
+    streaming_ingest.run_cert_ingest(
+        spark, base_dir, f"{folder}/canonical", f"{folder}/quarantine", f"{folder}/checkpoint"
+    )
+    return streaming_ingest.read_canonical(spark, f"{folder}/canonical")
+
+
+def stream_rule_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "stream-alerts")
+    streaming_alerts.run_rule_alerts(spark, base_dir, f"{folder}/alerts", f"{folder}/checkpoint")
+    return streaming_alerts.read_alerts(spark, f"{folder}/alerts")

@@ -1,0 +1,96 @@
+"""A keyed Parquet table kept current by merging batches of replacement rows.
+
+Layout: ``<path>/<p1>=<v1>/.../v=<version>/part-*.parquet``.  A merge rewrites
+only the partitions its rows touch: for each one it writes the previous
+version's rows minus the replaced keys plus the new rows as a new version
+folder, staged and then published by an atomic rename.  Readers take the
+highest version of every partition.  Nothing is overwritten or deleted, so a
+merge that stops half-way leaves every partition at a complete version, and
+replaying a merge with the same version number changes nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lookout.sources.storage import _fs
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.partition_by = partition_by
+
+    # ------------------------------------------------------------------ listing
+
+    def _versions(self) -> dict[tuple[str, ...], tuple[int, str]]:
+        """Latest version folder of each partition (a driver-side directory listing)."""
+        fs, root, jvm = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return {}
+        pattern = "/".join([self.path] + [f"{p}=*" for p in self.partition_by] + ["v=*"])
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
+        latest: dict[tuple[str, ...], tuple[int, str]] = {}
+        for st in statuses:
+            full = st.getPath().toString()
+            parts = full.split("/")
+            values = tuple(seg.split("=", 1)[1] for seg in parts[-1 - len(self.partition_by) : -1])
+            version = int(parts[-1].split("=", 1)[1])
+            if values not in latest or version > latest[values][0]:
+                latest[values] = (version, full)
+        return latest
+
+    def current(self, schema: str | None = None) -> DataFrame | None:
+        """The current rows, or ``None`` before the first merge."""
+        latest = self._versions()
+        if not latest:
+            return None
+        paths = [p for _, p in latest.values()]
+        reader = self.spark.read.option("basePath", self.path)
+        df = reader.parquet(*paths).drop("v")
+        return df
+
+    # ------------------------------------------------------------------ merging
+
+    def merge(self, updates: DataFrame, version: int) -> None:
+        """Replace the rows of ``updates``' keys (insert new ones) as version ``version``."""
+        touched = [tuple(str(v) for v in r) for r in updates.select(*self.partition_by).distinct().collect()]
+        if not touched:
+            return
+        latest = self._versions()
+        todo = [t for t in touched if not (t in latest and latest[t][0] >= version)]
+        if not todo:
+            return
+        cols = updates.columns
+        merged = updates
+        prior = [latest[t][1] for t in todo if t in latest]
+        if prior:
+            old = self.spark.read.option("basePath", self.path).parquet(*prior).drop("v").select(*cols)
+            kept = old.join(updates.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(updates)
+        wanted = self.spark.createDataFrame(todo, ", ".join(f"{p} string" for p in self.partition_by))
+        merged = merged.join(
+            F.broadcast(wanted), [merged[p].cast("string") == wanted[p] for p in self.partition_by], "left_semi"
+        )
+        staged = f"{self.path}/._staging-{uuid.uuid4().hex[:12]}"
+        merged.write.partitionBy(*self.partition_by).parquet(staged)
+        fs, _, jvm = _fs(self.spark, staged)
+        Path = jvm.org.apache.hadoop.fs.Path
+        for t in todo:
+            rel = "/".join(f"{p}={v}" for p, v in zip(self.partition_by, t))
+            src = Path(f"{staged}/{rel}")
+            if not fs.exists(src):
+                continue
+            dst = Path(f"{self.path}/{rel}/v={version}")
+            if fs.exists(dst):
+                continue
+            fs.mkdirs(dst.getParent())
+            if not fs.rename(src, dst):
+                raise OSError(f"could not publish {rel} version {version}")
+        # The staging folder was made by this merge; only its empty shell remains.
+        fs.delete(Path(staged), True)
