@@ -33,6 +33,7 @@ from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read
 from lookout.streaming import alerts as streaming_alerts
 from lookout.streaming import features as streaming_features
 from lookout.streaming import ingest as streaming_ingest
+from lookout.streaming import late as streaming_late
 
 log = logging.getLogger("lookout")
 
@@ -496,3 +497,10 @@ def stream_rule_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-alerts")
     streaming_alerts.run_rule_alerts(spark, base_dir, f"{folder}/alerts", f"{folder}/checkpoint")
     return streaming_alerts.read_alerts(spark, f"{folder}/alerts")
+
+
+def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per source arriving after the stream had passed their week, over all micro-batches."""
+    folder = run_dir(spark, "stream-late")
+    streaming_late.run_late_arrivals(spark, base_dir, f"{folder}/batches", f"{folder}/checkpoint")
+    return streaming_late.late_summary(spark, f"{folder}/batches")

@@ -112,3 +112,30 @@ def test_ingest_and_alerts(spark, staged):
             if r[rule]:
                 expected.add((r.key, rule, R.TAGS[rule]))
     assert _as_set(got, ["key", "rule", "tag"]) == expected
+
+
+def test_late_arrivals_match_file_order(spark, staged):
+    import datetime as dt
+
+    from lookout.streaming import late
+
+    base, root = staged
+    src_dir = os.path.join(root, "src3")
+    _stage(base, src_dir, pieces=3, upto=4)
+    out = os.path.join(root, "late")
+    late.run_late_arrivals(spark, src_dir, out, os.path.join(root, "ck-late"), files_per_trigger=1)
+    got = {r.source: (r.n_rows, r.n_late) for r in late.late_summary(spark, out).collect()}
+    for kind in ("logon", "auth"):
+        folder = os.path.join(src_dir, f"{TABLES[kind]}.parquet")
+        high, n, n_late = None, 0, 0
+        for name in sorted(os.listdir(folder)):
+            for t in pq.read_table(os.path.join(folder, name)).column("time").to_pylist():
+                n += 1
+                if t is None:
+                    continue
+                monday = (t - dt.timedelta(days=t.weekday())).replace(hour=0, minute=0, second=0, microsecond=0)
+                if high is not None and high >= monday + dt.timedelta(days=7):
+                    n_late += 1
+                high = t if high is None else max(high, t)
+        assert got[TABLES[kind]] == (n, n_late)
+        assert n_late > 0
