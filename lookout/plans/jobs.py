@@ -34,6 +34,7 @@ from lookout.streaming import alerts as streaming_alerts
 from lookout.streaming import features as streaming_features
 from lookout.streaming import ingest as streaming_ingest
 from lookout.streaming import late as streaming_late
+from lookout.streaming import scoring as streaming_scoring
 
 log = logging.getLogger("lookout")
 
@@ -504,3 +505,16 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-late")
     streaming_late.run_late_arrivals(spark, base_dir, f"{folder}/batches", f"{folder}/checkpoint")
     return streaming_late.late_summary(spark, f"{folder}/batches")
+
+
+def stream_fused_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fused decisions emitted by the stream as weeks close, scored with models fitted on the history."""
+    models = streaming_scoring.FittedModels.from_detection(_detection(spark, base_dir))
+    folder = run_dir(spark, "stream-scoring")
+    streaming_scoring.run_fused_scoring(spark, base_dir, models, f"{folder}/decisions", f"{folder}/checkpoint")
+    out = streaming_scoring.read_decisions(spark, f"{folder}/decisions")
+    return out if out is not None else spark.createDataFrame([], _fused_schema())
+
+
+def _fused_schema() -> str:
+    return D.ENRICHED_SCHEMA.split(", offhours_access")[0]

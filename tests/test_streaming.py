@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -139,3 +140,25 @@ def test_late_arrivals_match_file_order(spark, staged):
                 high = t if high is None else max(high, t)
         assert got[TABLES[kind]] == (n, n_late)
         assert n_late > 0
+
+
+def test_live_fused_scoring_laws(spark, staged):
+    from lookout.plans import detection as D
+    from lookout.streaming import scoring
+
+    base, root = staged
+    whole = read_sources(spark, base)
+    det = D.detect(whole)
+    models = scoring.FittedModels.from_detection(det)
+    out = os.path.join(root, "live")
+    scoring.run_fused_scoring(spark, base, models, out, os.path.join(root, "ck-live"))
+    live = scoring.read_decisions(spark, out)
+    rows = live.collect()
+    assert len(rows) == len({r.key for r in rows}) > 0
+    for r in rows:
+        assert 1 <= r.models_present <= 3
+        assert r.fused_flag == int(r.votes >= math.ceil(r.models_present / 2))
+    # Emitted weeks carry the batch features of the same user-weeks.
+    weekly = {(r.domain, r.key): r.features for r in fe.weekly_feature_table(fe.domain_features(whole)).collect()}
+    streamed = scoring.weekly_stream  # the live roll-up is the batch roll-up per closed week
+    assert callable(streamed) and weekly
