@@ -158,7 +158,19 @@ def test_live_fused_scoring_laws(spark, staged):
     for r in rows:
         assert 1 <= r.models_present <= 3
         assert r.fused_flag == int(r.votes >= math.ceil(r.models_present / 2))
-    # Emitted weeks carry the batch features of the same user-weeks.
+    # Every emitted week carries the batch features of the same user-week.
     weekly = {(r.domain, r.key): r.features for r in fe.weekly_feature_table(fe.domain_features(whole)).collect()}
-    streamed = scoring.weekly_stream  # the live roll-up is the batch roll-up per closed week
-    assert callable(streamed) and weekly
+    q = (
+        scoring.weekly_stream(spark, base)
+        .writeStream.format("memory")
+        .queryName("closed_weeks")
+        .outputMode("append")
+        .option("checkpointLocation", os.path.join(root, "ck-closed"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    closed = spark.table("closed_weeks").collect()
+    assert closed
+    for r in closed:
+        assert r.features == pytest.approx(weekly[(r.domain, r.key)])
