@@ -198,6 +198,50 @@ def _epoch_fn(state_bc, epoch: int, cfg: AutoencoderConfig, sizes: dict[str, lis
     return run
 
 
+_EPOCHS_RESULT = T.StructType(
+    [
+        T.StructField("domain", T.StringType()),
+        T.StructField("epoch", T.IntegerType()),
+        T.StructField("n_train", T.LongType()),
+        T.StructField("n_val", T.LongType()),
+        T.StructField("sse_train", T.DoubleType()),
+        T.StructField("sse_val", T.DoubleType()),
+        T.StructField("theta", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def _all_epochs_fn(init, cfg: AutoencoderConfig, sizes: dict[str, list[int]]):
+    """Every epoch of one single-shard domain inside one task (sequential Adam)."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        domain = pdf["domain"].iloc[0]
+        sz = sizes[domain]
+        theta, m, v, t = init[domain]
+        pdf = pdf.sort_values("ord", kind="stable")
+        train, val = pdf[pdf["role"] == 0], pdf[pdf["role"] == 1]
+        x_tr = np.stack(train["z"].to_numpy()) if len(train) else np.zeros((0, sz[0]))
+        x_va = np.stack(val["z"].to_numpy()) if len(val) else np.zeros((0, sz[0]))
+        out = []
+        for epoch in range(1, cfg.epochs + 1):
+            rng = np.random.default_rng([cfg.seed, DOMAINS.index(domain), epoch, 0])
+            theta, m, v, t = adam_epoch(theta, m, v, t, x_tr, rng, cfg, sz)
+            out.append(
+                (
+                    domain,
+                    epoch,
+                    len(x_tr),
+                    len(x_va),
+                    float(row_errors(theta, sz, x_tr).sum() * sz[0]),
+                    float(row_errors(theta, sz, x_va).sum() * sz[0]),
+                    theta.tolist(),
+                )
+            )
+        return pd.DataFrame(out, columns=_EPOCHS_RESULT.fieldNames())
+
+    return run
+
+
 def _weighted(results, weights, name: str) -> np.ndarray:
     return sum(wi * np.asarray(r[name], dtype=float) for wi, r in zip(weights, results))
 
@@ -238,8 +282,23 @@ def train_autoencoders(
         state[d] = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
     history, epoch_params = [], {d: [] for d in domains}
     sc = spark.sparkContext
+    single = all(n == 1 for n in shards.values())
     try:
-        for epoch in range(1, cfg.epochs + 2):
+        if single:
+            # One shard per domain: averaging is a no-op, so all epochs run in one job.
+            out = data.groupBy("domain", "shard").applyInPandas(_all_epochs_fn(state, cfg, sizes), _EPOCHS_RESULT)
+            for r in sorted(out.collect(), key=lambda r: (r["domain"], r["epoch"])):
+                dim = sizes[r["domain"]][0]
+                history.append(
+                    {
+                        "domain": r["domain"],
+                        "epoch": r["epoch"],
+                        "train_loss": r["sse_train"] / max(1, r["n_train"] * dim),
+                        "val_loss": r["sse_val"] / max(1, r["n_val"] * dim),
+                    }
+                )
+                epoch_params[r["domain"]].append(np.asarray(r["theta"], dtype=float))
+        for epoch in range(1, cfg.epochs + 2) if not single else []:
             bc = sc.broadcast(state)
             out = data.groupBy("domain", "shard").applyInPandas(_epoch_fn(bc, epoch, cfg, sizes), _SHARD_RESULT)
             results = sorted(out.collect(), key=lambda r: (r["domain"], r["shard"]))

@@ -458,3 +458,19 @@ SELECT 'ENRON', "user", week, "user" || '|' || strftime(week, '%Y-%m-%d'),
        [CAST(emails AS DOUBLE), mean_len, kw_hits]
 FROM ({EMAIL_WEEKLY_FEATURES_SQL})
 """
+
+
+_DOUBLE_MEASURES = {"success_rate", "mean_len"}
+
+
+def from_long(weekly: DataFrame, domain: str) -> DataFrame:
+    """A domain's typed weekly table recovered from the long feature table."""
+    cols = DOMAIN_FEATURES[domain]
+    return weekly.where(F.col("domain") == domain).select(
+        "user",
+        "week",
+        *[
+            F.col("features")[i].cast("double" if c in _DOUBLE_MEASURES else "long").alias(c)
+            for i, c in enumerate(cols)
+        ],
+    )

@@ -132,24 +132,20 @@ _TREE_SCHEMA = T.StructType(
 )
 
 
+TREES_PER_GROUP = 25  # trees grown by one Python call
+
+
 def _fit_fn(seed: int, depth: dict[str, int]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        domain, tree = pdf["domain"].iloc[0], int(pdf["tree"].iloc[0])
-        pdf = pdf.sort_values("pos", kind="stable")
-        x = np.stack(pdf["z"].to_numpy())
-        rng = np.random.default_rng([seed, DOMAINS.index(domain), tree, 1])
-        f, t, lft, rgt, v = grow_tree(x, rng, depth[domain])
-        return pd.DataFrame(
-            {
-                "domain": [domain],
-                "tree": [tree],
-                "feature": [f],
-                "threshold": [t],
-                "left": [lft],
-                "right": [rgt],
-                "value": [v],
-            }
-        )
+        domain = pdf["domain"].iloc[0]
+        out = []
+        for tree, rows in pdf.groupby("tree", sort=True):
+            rows = rows.sort_values("pos", kind="stable")
+            x = np.stack(rows["z"].to_numpy())
+            rng = np.random.default_rng([seed, DOMAINS.index(domain), int(tree), 1])
+            f, t, lft, rgt, v = grow_tree(x, rng, depth[domain])
+            out.append((domain, int(tree), f, t, lft, rgt, v))
+        return pd.DataFrame(out, columns=["domain", "tree", "feature", "threshold", "left", "right", "value"])
 
     return fit
 
@@ -180,7 +176,8 @@ def fit_forests(rows: DataFrame, train_counts: dict[str, int], cfg: ForestConfig
         "domain", F.col("rank").alias("pos"), "z"
     )
     sample = positions.join(pool, ["domain", "pos"])
-    trees = sample.groupBy("domain", "tree").applyInPandas(_fit_fn(cfg.seed, depth), _TREE_SCHEMA).collect()
+    block = (F.col("tree") / F.lit(TREES_PER_GROUP)).cast("int").alias("_block")
+    trees = sample.groupBy("domain", block).applyInPandas(_fit_fn(cfg.seed, depth), _TREE_SCHEMA).collect()
     forests = {}
     for d in train_counts:
         ts = sorted((r for r in trees if r["domain"] == d), key=lambda r: r["tree"])

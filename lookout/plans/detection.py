@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lookout.operators import rules as R
 from lookout.operators.autoencoder import AutoencoderConfig, TrainedAutoencoder, train_autoencoders
-from lookout.operators.features import DOMAINS, domain_features, weekly_feature_table
+from lookout.operators.features import DOMAINS, domain_features, from_long, weekly_feature_table
 from lookout.operators.forest import Forest, ForestConfig, fit_forests
 from lookout.operators.fusion import fuse
 from lookout.operators.prepare import SEED, assign_split, check_split_sizes, standardize
@@ -29,7 +29,7 @@ from lookout.sources.tables import LogSources
 _LEVEL = StorageLevel.MEMORY_AND_DISK
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from it.
 
     Later stages reuse these tables several times; a reliable checkpoint
@@ -69,10 +69,11 @@ class Prepared:
 def prepare(src: LogSources, cfg: DetectionConfig | None = None) -> Prepared:
     """Weekly features, exact random split and standardisation, persisted."""
     cfg = cfg or DetectionConfig()
-    per_domain = {d: _materialize(f) for d, f in domain_features(src).items()}
-    weekly = weekly_feature_table(per_domain)
+    weekly = materialize(weekly_feature_table(domain_features(src)))
+    present = [r["domain"] for r in weekly.select("domain").distinct().collect()]
+    per_domain = {d: from_long(weekly, d) for d in DOMAINS if d in present}
     split = assign_split(weekly, seed=cfg.seed, salt_by_domain=cfg.salt_split_by_domain)
-    rows = _materialize(standardize(split, fit_on=cfg.fit_scaler_on))
+    rows = materialize(standardize(split, fit_on=cfg.fit_scaler_on))
     sizes = check_split_sizes(rows)
     return Prepared(per_domain=per_domain, rows=rows, sizes=sizes)
 
@@ -105,10 +106,10 @@ def detect(src: LogSources, cfg: DetectionConfig | None = None, prep: Prepared |
     prep = prep or prepare(src, cfg)
     ae, forests = fit_models(prep, cfg)
     rows = prep.rows if cfg.score_all_rows else prep.rows.where(F.col("split") != "train")
-    scored = _materialize(
+    scored = materialize(
         score_rows(rows.select("domain", "user", "week", "key", "split", "z"), ae.sizes, ae.params, forests)
     )
-    thresholds = _materialize(validation_thresholds(scored, exact=cfg.exact_threshold))
+    thresholds = materialize(validation_thresholds(scored, exact=cfg.exact_threshold))
     signals = test_signals(scored, thresholds)
     return Detection(
         prepared=prep,
@@ -117,7 +118,7 @@ def detect(src: LogSources, cfg: DetectionConfig | None = None, prep: Prepared |
         scored=scored,
         thresholds=thresholds,
         signals=signals,
-        fused=fuse(signals),
+        fused=materialize(fuse(signals)),
     )
 
 

@@ -356,7 +356,7 @@ def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], D.ENRICHED_SCHEMA)
     det = _detection(spark, base_dir)
     folder = run_dir(spark, "detect-explain-export")
-    enriched = D.enrich(det)
+    enriched = D.materialize(D.enrich(det))
     storage.write_csv_folder(det.fused, f"{folder}/fused_decisions")
     storage.write_csv_folder(_mapping_text(enriched), f"{folder}/mitre_mapping")
     storage.write_parquet_folder(D.top_tagged(enriched, 30), f"{folder}/reports/top30_tagged")
