@@ -345,7 +345,7 @@ def weekly_feature_table(per_domain: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the stored tables (registered as views under their
 # table names) that state what the roll-ups above return.  Tests compare the
 # Spark results with them.

@@ -159,7 +159,7 @@ def schema_report(spark, src: LogSources) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the stored tables stating what the reports return.
 
 

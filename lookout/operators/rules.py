@@ -202,7 +202,7 @@ def tag_counts(tagged: DataFrame, tags_col: str = "mitre_tags") -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the stored tables stating what the jobs above return.
 
 EVIDENCE_WITH_FLAGS_SQL = f"""

@@ -102,7 +102,7 @@ def write_loaded(canonical: DataFrame, quarantine: DataFrame, folder: str, parti
     return back.select(*canonical.columns)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the stored tables stating the canonical tables.
 
 LOAD_CERT_SOURCES_SQL = """
