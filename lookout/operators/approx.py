@@ -90,3 +90,11 @@ def top_destinations(auth: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("attempts_est"))
     )
     return top_by(counts, k, [("attempts_est", True), ("dst_host", False)], ["dst_host", "attempts_est"])
+
+
+# Exact destination counts and their order; the estimates above are exact too.
+APPROX_TOP_DST_HOSTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, dst_host) AS INTEGER) AS rank, dst_host, CAST(n AS BIGINT) AS attempts_est
+FROM (SELECT dst_host, count(*) AS n FROM auth_log WHERE dst_host IS NOT NULL GROUP BY dst_host)
+ORDER BY n DESC, dst_host LIMIT 20
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lookout.functions import AUTH_HOURS, DESKTOP_HOURS, mail_timestamp, sender_user
-from lookout.operators.features import EMAIL_PARSED_SQL
+from lookout.operators.features import EMAIL_PARSED_SQL, WEEKLY_FEATURE_TABLE_SQL
 from lookout.operators.reports import top_by
 from lookout.sources.tables import READ_COLUMNS, REQUIRED, SCHEMAS, TABLES, LogSources
 
@@ -224,3 +224,21 @@ LEFT JOIN (SELECT hour("time") AS hour, count(*) AS n FROM {table}
            WHERE "user" IS NOT NULL AND "time" IS NOT NULL GROUP BY 1) c ON h.hour = c.hour"""
     for name, table, (lo, hi) in (("logon", "logon_events", DESKTOP_HOURS), ("auth", "auth_log", AUTH_HOURS))
 )
+
+# Source sizes, feature rows per domain and exact split sizes.
+STAGE_SUMMARY_SQL = (
+    "\nUNION ALL\n".join(
+        f"SELECT 'source' AS stage, '{TABLES[k]}' AS name, CAST(count(*) AS BIGINT) AS n_rows, "
+        f"CAST({len(SCHEMAS[k].fields)} AS INTEGER) AS n_cols FROM {TABLES[k]}"
+        for k in TABLES
+    )
+    + f"""
+UNION ALL
+SELECT 'features', domain, CAST(count(*) AS BIGINT), CAST(max(len(features)) AS INTEGER) FROM ({WEEKLY_FEATURE_TABLE_SQL}) GROUP BY domain
+UNION ALL
+SELECT 'split', domain || '/' || s.split, CAST(CASE s.split WHEN 'train' THEN floor(n * 0.8) WHEN 'validation' THEN floor(n * 0.1)
+       ELSE n - floor(n * 0.8) - floor(n * 0.1) END AS BIGINT), d
+FROM (SELECT domain, count(*) AS n, CAST(max(len(features)) AS INTEGER) AS d FROM ({WEEKLY_FEATURE_TABLE_SQL}) GROUP BY domain),
+     (SELECT unnest(['train', 'validation', 'test']) AS split) s
+"""
+)
