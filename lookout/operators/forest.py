@@ -152,16 +152,19 @@ def _fit_fn(seed: int, depth: dict[str, int]):
 
 def tree_samples(spark, train_counts: dict[str, int], cfg: ForestConfig) -> tuple[DataFrame, dict, dict]:
     """Seeded pool positions per ``(domain, tree)``: at most ``trees * samples`` rows per domain."""
-    rows, psi, depth = [], {}, {}
+    parts, psi, depth = [], {}, {}
     for d, m in train_counts.items():
         psi[d] = min(cfg.max_samples, m)
         depth[d] = int(math.ceil(math.log2(psi[d]))) if psi[d] > 1 else 0
         pool = min(m, cfg.trees * psi[d])
-        for tree in range(cfg.trees):
-            rng = np.random.default_rng([cfg.seed, DOMAINS.index(d), tree])
-            for p in rng.choice(pool, size=psi[d], replace=False):
-                rows.append((d, tree, int(p)))
-    pdf = pd.DataFrame(rows, columns=["domain", "tree", "pos"])
+        pos = np.concatenate(
+            [
+                np.random.default_rng([cfg.seed, DOMAINS.index(d), tree]).choice(pool, size=psi[d], replace=False)
+                for tree in range(cfg.trees)
+            ]
+        )
+        parts.append(pd.DataFrame({"domain": d, "tree": np.repeat(np.arange(cfg.trees), psi[d]), "pos": pos}))
+    pdf = pd.concat(parts, ignore_index=True)
     return spark.createDataFrame(pdf, "domain string, tree int, pos long"), psi, depth
 
 

@@ -12,6 +12,7 @@ session, jobs over the same folder share one detection run.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -314,13 +315,31 @@ def score_scatter_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 def _report(det: D.Detection, folder: str) -> None:
     """Write the run's reports (histograms, thresholds, anomaly rate) and log a summary."""
     rate = anomaly_rate(det.fused)
-    storage.write_parquet_folder(D.score_histograms(det), f"{folder}/score_histogram")
-    storage.write_parquet_folder(det.thresholds, f"{folder}/thresholds")
-    storage.write_parquet_folder(rate, f"{folder}/anomaly_rate")
+    _write_all(
+        [
+            (D.score_histograms(det), f"{folder}/score_histogram", "parquet"),
+            (det.thresholds, f"{folder}/thresholds", "parquet"),
+            (rate, f"{folder}/anomaly_rate", "parquet"),
+        ]
+    )
     r = rate.collect()[0]
     log.info("fused anomaly rate %s of %s keys (%.4f)", r["n_flagged"], r["n_keys"], r["rate"] or 0.0)
 
 
+def _write_all(outputs: list[tuple[DataFrame, str, str]]) -> None:
+    """Write independent result folders as concurrent Spark jobs."""
+    def write(item):
+        df, target, fmt = item
+        if fmt == "csv":
+            storage.write_csv_folder(df, target)
+        else:
+            storage.write_parquet_folder(df, target)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        for f in [pool.submit(write, o) for o in outputs]:
+            f.result()
+
+
 def detect_and_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detection and fusion, reporting the anomaly rate and histograms; returns the top 20."""
     det = _detection(spark, base_dir)
@@ -357,10 +376,14 @@ def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:
     det = _detection(spark, base_dir)
     folder = run_dir(spark, "detect-explain-export")
     enriched = D.materialize(D.enrich(det))
-    storage.write_csv_folder(det.fused, f"{folder}/fused_decisions")
-    storage.write_csv_folder(_mapping_text(enriched), f"{folder}/mitre_mapping")
-    storage.write_parquet_folder(D.top_tagged(enriched, 30), f"{folder}/reports/top30_tagged")
-    storage.write_parquet_folder(D.top_tags(D.tag_frequency(enriched), 20), f"{folder}/reports/top20_tags")
+    _write_all(
+        [
+            (det.fused, f"{folder}/fused_decisions", "csv"),
+            (_mapping_text(enriched), f"{folder}/mitre_mapping", "csv"),
+            (D.top_tagged(enriched, 30), f"{folder}/reports/top30_tagged", "parquet"),
+            (D.top_tags(D.tag_frequency(enriched), 20), f"{folder}/reports/top20_tags", "parquet"),
+        ]
+    )
     _report(det, f"{folder}/reports")
     return enriched
 
