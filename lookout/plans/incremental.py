@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,10 @@ class WeeklyFeatureStore:
 
     def ingest(self, batch: LogSources, batch_id: int) -> None:
         present = batch.present()
-        for kind, df in present.items():
-            self._append_raw(kind, df, batch_id)
+        with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
+            done = [pool.submit(self._append_raw, kind, df, batch_id) for kind, df in present.items()]
+            for f in done:
+                f.result()
         parts = []
         for domain, kinds in DOMAIN_SOURCES.items():
             mine = [k for k in kinds if k in present]
