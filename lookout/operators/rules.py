@@ -287,3 +287,30 @@ USB_EXFIL_WEEKS_SQL = f"""
 SELECT "user" || '|' || strftime(week, '%Y-%m-%d') AS "key", "user", week, usb_mounts, bytes_total, file_writes
 FROM ({CERT_WEEKLY_FEATURES_SQL}) WHERE usb_mounts >= 1 AND bytes_total >= 500000000
 """
+
+
+def rule_fire_counts_by_week(indicators_with_week: DataFrame) -> DataFrame:
+    """``week, rule, n_weeks, share``: user-weeks of each week firing each rule.
+
+    One aggregation per week over the indicator rows, then an unpivot; rules
+    that never fire in a week report 0.
+    """
+    per_week = indicators_with_week.groupBy("week").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(n)).alias(n) for n in RULE_NAMES]
+    )
+    stack = ", ".join(f"'{n}', `{n}`" for n in RULE_NAMES)
+    return per_week.selectExpr("week", f"stack({len(RULE_NAMES)}, {stack}) AS (rule, n_weeks)", "_n").select(
+        "week", "rule", F.col("n_weeks").cast("long").alias("n_weeks"), (F.col("n_weeks") / F.col("_n")).alias("share")
+    )
+
+
+RULE_FIRE_COUNTS_BY_WEEK_SQL = (
+    "WITH r AS (SELECT week, "
+    + ", ".join(f"{cond} AS {name}" for name, cond in RULE_SQL.items())
+    + f" FROM ({EVIDENCE_WITH_FLAGS_SQL})) "
+    + " UNION ALL ".join(
+        f"SELECT week, '{n}' AS rule, CAST(count(*) FILTER (WHERE {n}) AS BIGINT) AS n_weeks, "
+        f"count(*) FILTER (WHERE {n}) / count(*) AS share FROM r GROUP BY week"
+        for n in RULE_NAMES
+    )
+)

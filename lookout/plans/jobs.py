@@ -541,3 +541,9 @@ def stream_fused_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _fused_schema() -> str:
     return D.ENRICHED_SCHEMA.split(", offhours_access")[0]
+
+
+def rule_fire_counts_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-weeks firing each rule, per week: shows whether a rule fires evenly or in bursts."""
+    ev = R.with_indicators(R.user_week_evidence(_per_domain(spark, base_dir)))
+    return R.rule_fire_counts_by_week(ev)

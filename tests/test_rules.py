@@ -64,3 +64,14 @@ def test_rule_threshold_edges(spark):
     assert by_key["none"] == []
     assert by_key["at"] == sorted(set(R.TAGS.values()))
     assert len(by_key["at"]) == 11
+
+
+def test_fire_counts_by_week(tables):
+    per_domain, con = tables
+    ev = R.with_indicators(R.user_week_evidence(per_domain))
+    out = R.rule_fire_counts_by_week(ev)
+    assert_same_rows(out, R.RULE_FIRE_COUNTS_BY_WEEK_SQL, con)
+    totals = {}
+    for r in out.collect():
+        totals[r.rule] = totals.get(r.rule, 0) + r.n_weeks
+    assert totals == {r.rule: r.n_weeks for r in R.rule_fire_counts(R.rule_indicators(R.user_week_evidence(per_domain))).collect()}
