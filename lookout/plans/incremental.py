@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lookout.functions import week_start
 from lookout.operators import features as fe
 from lookout.sources.keyed_table import KeyedTable
-from lookout.sources.storage import _fs, exists, publish
+from lookout.sources.storage import hadoop_fs, exists, publish
 from lookout.sources.tables import LogSources, normalize_columns
 
 DOMAIN_SOURCES = {"CERT": ["logon", "file", "device"], "LANL": ["auth"], "ENRON": ["email"]}
@@ -118,7 +118,7 @@ def build_resumable(
 ) -> DataFrame:
     """Build the long feature table under ``out/table``, one domain per unit, resumably."""
     out = out.rstrip("/")
-    fs, _, jvm = _fs(spark, out)
+    fs, _, jvm = hadoop_fs(spark, out)
     Path = jvm.org.apache.hadoop.fs.Path
     per_domain = fe.domain_features(src)
     for domain in fe.DOMAINS:

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookout.sources.storage import _fs
+from lookout.sources.storage import hadoop_fs
 
 
 class KeyedTable:
@@ -30,7 +30,7 @@ class KeyedTable:
 
     def _versions(self) -> dict[tuple[str, ...], tuple[int, str]]:
         """Latest version folder of each partition (a driver-side directory listing)."""
-        fs, root, jvm = _fs(self.spark, self.path)
+        fs, root, jvm = hadoop_fs(self.spark, self.path)
         if not fs.exists(root):
             return {}
         pattern = "/".join([self.path] + [f"{p}=*" for p in self.partition_by] + ["v=*"])
@@ -79,7 +79,7 @@ class KeyedTable:
         )
         staged = f"{self.path}/._staging-{uuid.uuid4().hex[:12]}"
         merged.write.partitionBy(*self.partition_by).parquet(staged)
-        fs, _, jvm = _fs(self.spark, staged)
+        fs, _, jvm = hadoop_fs(self.spark, staged)
         Path = jvm.org.apache.hadoop.fs.Path
         for t in todo:
             rel = "/".join(f"{p}={v}" for p, v in zip(self.partition_by, t))

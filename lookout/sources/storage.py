@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The session's Hadoop file system for ``path``, the path object and the JVM view."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -21,13 +22,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Rename ``staged`` to ``target``, moving an existing target aside first."""
-    fs, t, jvm = _fs(spark, target)
+    fs, t, jvm = hadoop_fs(spark, target)
     s = jvm.org.apache.hadoop.fs.Path(staged)
     if fs.exists(t):
         aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.previous-{uuid.uuid4().hex[:8]}")

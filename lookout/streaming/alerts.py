@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lookout.functions import entity_key
 from lookout.operators.rules import RULE_NAMES, TAGS, rule_conditions
-from lookout.sources.storage import _fs, exists
+from lookout.sources.storage import hadoop_fs, exists
 from lookout.streaming import features as sf
 
 DOMAIN_RULES = {
@@ -51,7 +51,7 @@ def _alert_sink(spark: SparkSession, alerts: str, domain: str):
             new = new.join(seen, ["key", "rule"], "left_anti")
         staged = f"{alerts}/._staging-{uuid.uuid4().hex[:12]}"
         new.write.parquet(staged)
-        fs, src, jvm = _fs(spark, staged)
+        fs, src, jvm = hadoop_fs(spark, staged)
         dst = jvm.org.apache.hadoop.fs.Path(target)
         fs.mkdirs(dst.getParent())
         if not fs.rename(src, dst):
