@@ -55,11 +55,30 @@ def source_quality(src: LogSources, span: tuple[str, str]) -> DataFrame:
     return _union(parts)
 
 
-def duplicate_audit(src: LogSources) -> DataFrame:
-    """Rows, distinct rows (all columns, nulls equal), extra copies and repeated groups per source."""
+def row_fingerprint(df: DataFrame) -> list[F.Column]:
+    """Two independent 64-bit hashes of all columns, with a null marker per column.
+
+    Spark's hashes skip null inputs, so ``(a, null)`` and ``(null, a)`` would
+    collide without the markers.
+    """
+    parts = []
+    for c in df.columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    return [F.xxhash64(F.lit(salt), *parts).alias(f"_fp{salt}") for salt in (1, 2)]
+
+
+def duplicate_audit(src: LogSources, fingerprint: bool = False) -> DataFrame:
+    """Rows, distinct rows (all columns, nulls equal), extra copies and repeated groups per source.
+
+    With ``fingerprint`` rows are grouped by a 128-bit fingerprint instead of
+    their full contents, which shuffles 16 bytes per distinct row instead of
+    whole rows (mail bodies reach 100 kB); a false match needs a 128-bit
+    collision.
+    """
     parts = []
     for kind, df in src.present().items():
-        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_k"))
+        keys = row_fingerprint(df) if fingerprint else [F.col(f"`{c}`") for c in df.columns]
+        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("n_rows"),

@@ -211,3 +211,14 @@ def test_top_destinations_exact(tables):
     ).fetchall()
     assert [(g[1], g[2]) for g in got] == [(w[0], w[1]) for w in want]
     assert [g[0] for g in got] == list(range(1, len(want) + 1))
+
+
+def test_fingerprint_audit_matches_exact(spark, tables):
+    src, _ = tables
+    exact = {r.source: tuple(r)[1:] for r in quality.duplicate_audit(src).collect()}
+    quick = {r.source: tuple(r)[1:] for r in quality.duplicate_audit(src, fingerprint=True).collect()}
+    assert exact == quick
+    # Rows that differ only in where a null sits stay distinct.
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
+    r = quality.duplicate_audit(LogSources(logon=df), fingerprint=True).collect()[0]
+    assert (r.n_rows, r.n_distinct_rows, r.n_repeated_groups) == (3, 2, 1)
