@@ -36,7 +36,13 @@ def _stage(base: str, target: str, pieces: int, upto: int) -> None:
         folder = os.path.join(target, f"{TABLES[kind]}.parquet")
         os.makedirs(folder, exist_ok=True)
         for pos, i in enumerate(order[:upto]):
-            pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"piece-{pos:03d}.parquet"))
+            path = os.path.join(folder, f"piece-{pos:03d}.parquet")
+            if os.path.exists(path):
+                continue
+            pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
+            # Streams take files in modification-time order; make it the piece order.
+            stamp = 1_700_000_000 + pos
+            os.utime(path, (stamp, stamp))
 
 
 def _as_set(df, cols):
