@@ -314,3 +314,36 @@ RULE_FIRE_COUNTS_BY_WEEK_SQL = (
         for n in RULE_NAMES
     )
 )
+
+
+def user_tag_summary(evidence: DataFrame) -> DataFrame:
+    """``user, n_weeks, n_tagged_weeks, tags``: each user's weeks and the tags they ever fired.
+
+    Tags are exploded before the per-user set is built, so a user's state is
+    bounded by the eleven tags however many weeks the user has.
+    """
+    tagged = with_indicators(evidence).select("user", tags_column().alias("tags"))
+    counts = tagged.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.count_if(F.size("tags") > 0).alias("n_tagged_weeks")
+    )
+    sets = (
+        tagged.select("user", F.explode("tags").alias("tag"))
+        .groupBy("user")
+        .agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    )
+    return counts.join(sets, "user", "left").select(
+        "user",
+        "n_weeks",
+        "n_tagged_weeks",
+        F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
+    )
+
+
+USER_TAG_SUMMARY_SQL = (
+    'WITH r AS (SELECT "user", list_filter(['
+    + ", ".join(f"CASE WHEN {RULE_SQL[n]} THEN '{TAGS[n]}' END" for n in RULE_NAMES)
+    + f"], lambda x: x IS NOT NULL) AS tags FROM ({EVIDENCE_WITH_FLAGS_SQL})) "
+    + 'SELECT "user", CAST(count(*) AS BIGINT) AS n_weeks, '
+    + "CAST(count(*) FILTER (WHERE len(tags) > 0) AS BIGINT) AS n_tagged_weeks, "
+    + 'list_sort(list_distinct(flatten(list(tags)))) AS tags FROM r GROUP BY "user"'
+)

@@ -547,3 +547,8 @@ def rule_fire_counts_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """User-weeks firing each rule, per week: shows whether a rule fires evenly or in bursts."""
     ev = R.with_indicators(R.user_week_evidence(_per_domain(spark, base_dir)))
     return R.rule_fire_counts_by_week(ev)
+
+
+def user_tag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: weeks observed, weeks firing any rule, and every tag the user ever fired."""
+    return R.user_tag_summary(R.user_week_evidence(_per_domain(spark, base_dir)))

@@ -75,3 +75,11 @@ def test_fire_counts_by_week(tables):
     for r in out.collect():
         totals[r.rule] = totals.get(r.rule, 0) + r.n_weeks
     assert totals == {r.rule: r.n_weeks for r in R.rule_fire_counts(R.rule_indicators(R.user_week_evidence(per_domain))).collect()}
+
+
+def test_user_tag_summary(tables):
+    per_domain, con = tables
+    ev = R.user_week_evidence(per_domain)
+    out = R.user_tag_summary(ev)
+    assert_same_rows(out, R.USER_TAG_SUMMARY_SQL, con)
+    assert out.count() == ev.select("user").distinct().count()
