@@ -50,6 +50,7 @@ def exact_percentile(
         F.ceil(pos).cast("long").alias("_r1"),
         (pos - F.floor(pos)).alias("_frac"),
     )
+
     def holds(r: str):
         return (F.col(r) >= F.col("_start")) & (F.col(r) < F.col("_start") + F.col("_c"))
 
