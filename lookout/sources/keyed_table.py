@@ -78,7 +78,9 @@ class KeyedTable:
             F.broadcast(wanted), [merged[p].cast("string") == wanted[p] for p in self.partition_by], "left_semi"
         )
         staged = f"{self.path}/._staging-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy(*self.partition_by).parquet(staged)
+        # One task per touched partition: a partition holds keyed summary rows
+        # (such as one domain-week of user-weeks), so each version is one file.
+        merged.repartition(*self.partition_by).write.partitionBy(*self.partition_by).parquet(staged)
         fs, _, jvm = hadoop_fs(self.spark, staged)
         Path = jvm.org.apache.hadoop.fs.Path
         for t in todo:
