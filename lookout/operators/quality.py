@@ -19,12 +19,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def source_quality(src: LogSources, span: tuple[str, str]) -> DataFrame:
+def source_quality(src: LogSources, span: tuple[str, str], exact_distinct: bool = True) -> DataFrame:
     """``source, column, n_rows, n_null, n_out_of_span, n_distinct`` per column.
 
     Timestamp columns count values before ``span[0]`` or from ``span[1]`` on;
     the mail ``date`` text counts non-null values that do not parse.  One
-    aggregation per table computes every column's measures together.
+    aggregation per table computes every column's measures together.  Exact
+    distinct counts expand each row once per column; ``exact_distinct=False``
+    uses HyperLogLog++ sketches (about 1% error) and needs no expansion.
     """
     lo, hi = F.lit(span[0]).cast("timestamp_ntz"), F.lit(span[1]).cast("timestamp_ntz")
     parts = []
@@ -38,7 +40,8 @@ def source_quality(src: LogSources, span: tuple[str, str]) -> DataFrame:
                 odd = F.count_if(c.isNotNull() & mail_timestamp(c).isNull())
             else:
                 odd = F.lit(0).cast("long")
-            aggs += [F.count(c).alias(f"_c{i}"), odd.alias(f"_o{i}"), F.count_distinct(c).alias(f"_d{i}")]
+            distinct = F.count_distinct(c) if exact_distinct else F.approx_count_distinct(c, 0.01)
+            aggs += [F.count(c).alias(f"_c{i}"), odd.alias(f"_o{i}"), distinct.alias(f"_d{i}")]
         g = df.agg(*aggs)
         stack = ", ".join(f"'{f.name}', _c{i}, _o{i}, _d{i}" for i, f in enumerate(df.schema.fields))
         parts.append(

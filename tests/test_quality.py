@@ -222,3 +222,13 @@ def test_fingerprint_audit_matches_exact(spark, tables):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
     r = quality.duplicate_audit(LogSources(logon=df), fingerprint=True).collect()[0]
     assert (r.n_rows, r.n_distinct_rows, r.n_repeated_groups) == (3, 2, 1)
+
+
+def test_sketched_profile_close_to_exact(tables):
+    src, _ = tables
+    exact = {(r.source, r.column): r for r in quality.source_quality(src, jobs.COLLECTION_SPAN).collect()}
+    quick = {(r.source, r.column): r for r in quality.source_quality(src, jobs.COLLECTION_SPAN, exact_distinct=False).collect()}
+    assert exact.keys() == quick.keys()
+    for k, r in exact.items():
+        assert (quick[k].n_rows, quick[k].n_null, quick[k].n_out_of_span) == (r.n_rows, r.n_null, r.n_out_of_span)
+        assert abs(quick[k].n_distinct - r.n_distinct) <= max(1, 0.05 * r.n_distinct)
