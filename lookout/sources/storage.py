@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lookout.session import run_dir
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """The session's Hadoop file system for ``path``, the path object and the JVM view."""
@@ -61,3 +63,13 @@ def write_parquet_folder(df: DataFrame, target: str, partition_by: list[str] | N
         w = w.partitionBy(*partition_by)
     w.parquet(staged)
     publish(df.sparkSession, staged, target)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the cluster's shared folder and read it back.
+
+    Cuts the lineage: a lost executor repeats only the steps after this table.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
