@@ -19,13 +19,17 @@ SEQUENCE = 2048
 SENTENCE_CUT = 1
 WORD_CUT = 16
 SPAN = 3
+# So many tokens apart at least are the places offered for a cut, document ends aside.
+CUT_GRID = 32
 SEGMENT_IDS = 1 << 19
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
-def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int = SEQUENCE, word_cut: int = WORD_CUT) -> list[int]:
+def choose_cuts(
+    places: np.ndarray, costs: np.ndarray, size: int = SEQUENCE, word_cut: int = WORD_CUT, last: bool = False
+) -> list[int]:
     """Indexes into ``places`` where a span of sequences ends, minimising padding plus cutting costs.
 
     ``places`` are sorted token positions, the first the start and the last the
@@ -34,7 +38,8 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int = SEQUENCE, wor
     ``word_cut`` each, and only its last sequence is padded.  So reaching
     position ``p`` from ``q`` with ``k`` sequences costs ``k * size - (p - q)``
     padding, and the best ``q`` has the smallest ``best[q] + q`` in a window
-    that only moves forward: one monotone queue per ``k`` holds it ready.
+    that only moves forward: one monotone queue per ``k`` holds it ready.  With
+    ``last``, the final span is closed as ``closing_lengths`` does it.
     """
     at, cost = places.tolist(), costs.tolist()
     best, back = [0.0] * len(at), [0] * len(at)
@@ -60,6 +65,9 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int = SEQUENCE, wor
         best[j] = low - p + cost[j]
         key[j] = best[j] + p
         back[j] = origin
+    if last and len(at) > 1:
+        near = range(int(np.searchsorted(places, at[-1] - SPAN * size)), len(at) - 1)
+        back[-1] = min(near, key=lambda i: best[i] + _closing_cost(at[-1] - at[i], size, word_cut))
     cuts, j = [], len(at) - 1
     while j:
         cuts.append(j)
@@ -67,10 +75,19 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int = SEQUENCE, wor
     return cuts[::-1]
 
 
-def _powers(length: int, size: int, word_cut: int) -> list[int]:
-    """A last, short sequence: split into powers of two, which need no padding, if that costs less than padding it."""
-    parts = [1 << b for b in range(length.bit_length() - 1, -1, -1) if length >> b & 1]
-    return parts if (len(parts) - 1) * word_cut < size - length else [length]
+def closing_lengths(length: int, size: int, word_cut: int) -> list[int]:
+    """The last sequences, where no more text follows: full ones and a short rest.
+
+    The rest is split into powers of two, which need no padding, if that costs less than padding it.
+    """
+    full, rest = divmod(length, size)
+    parts = [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
+    return [size] * full + (parts if (len(parts) - 1) * word_cut < size - rest else [rest])
+
+
+def _closing_cost(length: int, size: int, word_cut: int) -> int:
+    lengths = closing_lengths(length, size, word_cut)
+    return (len(lengths) - 1) * word_cut + (size - lengths[-1] if lengths[-1].bit_count() > 1 else 0)
 
 
 def windows(ends: np.ndarray, sentences: np.ndarray, size: int, word_cut: int, last: bool) -> np.ndarray:
@@ -79,20 +96,23 @@ def windows(ends: np.ndarray, sentences: np.ndarray, size: int, word_cut: int, l
     Otherwise the final, perhaps short, span is left out for the next run.
     """
     total = int(ends[-1])
+    sentences = sentences[np.diff(sentences // CUT_GRID, prepend=-1) > 0]
     places = np.unique(np.r_[0, sentences, ends])
-    gaps = np.flatnonzero(np.diff(places) > size)  # sentences longer than a sequence may be cut anywhere
+    gaps = np.flatnonzero(np.diff(places) > 4 * CUT_GRID)  # long sentences may be cut inside
     if len(gaps):
-        places = np.unique(np.r_[places, *[np.arange(places[g], places[g + 1], size) for g in gaps]])
+        places = np.unique(np.r_[places, *[np.arange(places[g], places[g + 1], CUT_GRID) for g in gaps]])
     costs = np.full(len(places), float(word_cut))
     costs[np.isin(places, sentences)] = SENTENCE_CUT
     costs[np.isin(places, ends)] = 0
-    chosen = [0, *places[choose_cuts(places, costs, size, word_cut)].tolist()]
+    chosen = [0, *places[choose_cuts(places, costs, size, word_cut, last)].tolist()]
     stops = []
     for a, b in zip(chosen, chosen[1:]):
         stops += [*range(a + size, b, size), b]
     if last:
-        begin = stops[-2] if len(stops) > 1 else 0
-        stops = stops[:-1] + (begin + np.cumsum(_powers(total - begin, size, word_cut))).tolist()
+        begin = chosen[-2]
+        stops = [x for x in stops if x <= begin] + (
+            begin + np.cumsum(closing_lengths(total - begin, size, word_cut))
+        ).tolist()
     elif len(chosen) > 2:
         stops = [s for s in stops if s <= chosen[-2]]
     return np.array(stops, np.int64)
