@@ -14,6 +14,8 @@ input partition, not one row per event.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ from lookout.functions import (
     week_start,
     word_is,
 )
-from lookout.sources.tables import LogSources, normalize_columns
+from lookout.sources.tables import REQUIRED, LogSources, normalize_columns
+
+log = logging.getLogger("lookout")
 
 # Measures of each domain, in model order.
 CERT_FEATURES = [
@@ -58,9 +62,10 @@ def _count_if(cond) -> F.Column:
 def timed_events(df: DataFrame, kind: str) -> DataFrame:
     """Rows of a desktop or auth source with a user and a time, plus ``week``."""
     df = normalize_columns(df, kind)
-    if "time" not in df.columns:
-        raise ValueError(f"{kind} source has no time column")
-    return df.where(F.col("user").isNotNull() & F.col("time").isNotNull()).withColumn("week", week_start("time"))
+    if missing := [c for c in ("user", "time") if c not in df.columns]:
+        raise ValueError(f"{kind} source lacks {missing}")
+    # df["user"] and not F.col("user"): without that column, the latter is the session's login name.
+    return df.where(df["user"].isNotNull() & df["time"].isNotNull()).withColumn("week", week_start("time"))
 
 
 # --------------------------------------------------------------------------- desktop
@@ -221,13 +226,18 @@ def cert_rollup(rows: DataFrame, exact_distinct: bool = True) -> DataFrame:
 # --------------------------------------------------------------------------- authentication
 
 
-def auth_attempts(auth: DataFrame) -> DataFrame:
+def auth_attempts(auth: DataFrame, named_only: bool = True) -> DataFrame:
     """Canonical attempts: ``user, time, week, src_host, dst_host, success``.
 
+    With ``named_only=False``, attempts without a user are kept too.
+
     ``success`` is taken from a 0/1 ``success`` column when there is one,
     else derived from ``status``; it is null when neither exists.
     """
-    ev = timed_events(auth, "auth")
+    if named_only:
+        ev = timed_events(auth, "auth")
+    else:
+        ev = normalize_columns(auth, "auth").where(F.col("time").isNotNull()).withColumn("week", week_start("time"))
     if "success" in ev.columns:
         success = F.col("success").cast("int")
     elif "status" in ev.columns:
@@ -311,17 +321,32 @@ def email_weekly_features(email: DataFrame) -> DataFrame:
 
 
 def domain_features(src: LogSources) -> dict[str, DataFrame]:
-    """Typed weekly feature tables of every domain whose sources are present."""
+    """Typed weekly feature tables of every domain whose sources are usable; the reason for each skipped one is logged."""
     out: dict[str, DataFrame] = {}
-    if src.logon is not None and src.file is not None and src.device is not None:
+    if _usable(src, "CERT", ("logon", "file", "device")):
         out["CERT"] = cert_weekly_features(src.logon, src.file, src.device)
-    if src.auth is not None:
+    if _usable(src, "LANL", ("auth",)):
         out["LANL"] = auth_weekly_features(src.auth)
-    if src.email is not None:
+    if _usable(src, "ENRON", ("email",)):
         out["ENRON"] = email_weekly_features(src.email)
     return out
 
 
+def _usable(src: LogSources, domain: str, kinds: tuple[str, ...]) -> bool:
+    """Whether every source of ``domain`` is present with its required columns, aliases resolved."""
+    for kind in kinds:
+        df = getattr(src, kind)
+        if df is None:
+            log.info("%s skipped: no %s source", domain, kind)
+            return False
+        columns = normalize_columns(df, kind).columns
+        needed = [c for c in REQUIRED[kind] if not (c == "from" and "user" in columns)]
+        if missing := [c for c in needed if c not in columns]:
+            log.warning("%s skipped: the %s source lacks %s", domain, kind, missing)
+            return False
+    return True
+
+
 def to_long(domain: str, feats: DataFrame) -> DataFrame:
     """``domain, user, week, key, features``: measures as doubles in model order."""
     cols = DOMAIN_FEATURES[domain]

@@ -151,15 +151,14 @@ def _fit_fn(seed: int, depth: dict[str, int]):
 
 
 def tree_samples(spark, train_counts: dict[str, int], cfg: ForestConfig) -> tuple[DataFrame, dict, dict]:
-    """Seeded pool positions per ``(domain, tree)``: at most ``trees * samples`` rows per domain."""
+    """Seeded positions among all train rows per ``(domain, tree)``: ``trees * samples`` rows per domain at most."""
     parts, psi, depth = [], {}, {}
     for d, m in train_counts.items():
         psi[d] = min(cfg.max_samples, m)
         depth[d] = int(math.ceil(math.log2(psi[d]))) if psi[d] > 1 else 0
-        pool = min(m, cfg.trees * psi[d])
         pos = np.concatenate(
             [
-                np.random.default_rng([cfg.seed, DOMAINS.index(d), tree]).choice(pool, size=psi[d], replace=False)
+                np.random.default_rng([cfg.seed, DOMAINS.index(d), tree]).choice(m, size=psi[d], replace=False)
                 for tree in range(cfg.trees)
             ]
         )
@@ -174,11 +173,9 @@ def fit_forests(rows: DataFrame, train_counts: dict[str, int], cfg: ForestConfig
     spark = rows.sparkSession
     ship_library(spark)
     positions, psi, depth = tree_samples(spark, train_counts, cfg)
-    largest_pool = cfg.trees * cfg.max_samples
-    pool = rows.where((F.col("split") == "train") & (F.col("rank") < largest_pool)).select(
-        "domain", F.col("rank").alias("pos"), "z"
-    )
-    sample = positions.join(pool, ["domain", "pos"])
+    train = rows.where(F.col("split") == "train").select("domain", F.col("rank").alias("pos"), "z")
+    # At most trees * samples positions per domain, whatever the number of train rows.
+    sample = train.join(F.broadcast(positions), ["domain", "pos"])
     block = (F.col("tree") / F.lit(TREES_PER_GROUP)).cast("int").alias("_block")
     trees = sample.groupBy("domain", block).applyInPandas(_fit_fn(cfg.seed, depth), _TREE_SCHEMA).collect()
     forests = {}

@@ -26,7 +26,7 @@ from lookout.functions import week_start
 from lookout.operators import features as fe
 from lookout.sources.keyed_table import KeyedTable
 from lookout.sources.storage import hadoop_fs, exists, publish
-from lookout.sources.tables import LogSources, normalize_columns
+from lookout.sources.tables import SCHEMAS, LogSources, normalize_columns
 
 DOMAIN_SOURCES = {"CERT": ["logon", "file", "device"], "LANL": ["auth"], "ENRON": ["email"]}
 
@@ -53,10 +53,11 @@ class WeeklyFeatureStore:
         rows.write.partitionBy("_week").parquet(staged)
         publish(self.spark, staged, target)
 
-    def _seen(self, kind: str, weeks: DataFrame) -> DataFrame | None:
-        """All raw rows of ``kind`` so far in the given weeks (partition-pruned)."""
-        if not exists(self.spark, self._raw(kind)):
-            return None
+    def _seen(self, kind: str, weeks: DataFrame) -> DataFrame:
+        """All raw rows of ``kind`` so far in the given weeks (partition-pruned); none for a source not seen yet."""
+        root = hadoop_fs(self.spark, f"{self._raw(kind)}/batch=*/_week=*")
+        if not root[0].globStatus(root[1]):
+            return self.spark.createDataFrame([], SCHEMAS[kind])
         raw = self.spark.read.option("basePath", self._raw(kind)).parquet(self._raw(kind))
         return raw.join(F.broadcast(weeks), "_week", "left_semi").drop("_week", "batch")
 
@@ -82,8 +83,6 @@ class WeeklyFeatureStore:
                 touched = keys if touched is None else touched.unionByName(keys).distinct()
             weeks = touched.select(F.col("week").alias("_week")).distinct()
             seen = {k: self._seen(k, weeks) for k in kinds}
-            if any(v is None for v in seen.values()):
-                continue
             if domain == "CERT":
                 feats = fe.cert_weekly_features(seen["logon"], seen["file"], seen["device"])
             elif domain == "LANL":

@@ -12,6 +12,7 @@ session, jobs over the same folder share one detection run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from lookout.operators.scoring import validation_thresholds
 from lookout.plans import detection as D
 from lookout.session import prepare_session, run_dir
 from lookout.sources import loaders, storage
-from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read_sources, read_table
+from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read_sources, read_table, table_path
 from lookout.streaming import alerts as streaming_alerts
 from lookout.streaming import features as streaming_features
 from lookout.streaming import ingest as streaming_ingest
@@ -39,8 +40,9 @@ from lookout.streaming import scoring as streaming_scoring
 
 log = logging.getLogger("lookout")
 
-_DETECTIONS: dict[tuple[str, str], D.Detection] = {}
-_PREPARED: dict[tuple[str, str], D.Prepared] = {}
+# The latest detection and model inputs of each folder, each with the state of the tables that it was made from.
+_DETECTIONS: dict[tuple[str, str], tuple[tuple, D.Detection]] = {}
+_PREPARED: dict[tuple[str, str], tuple[tuple, D.Prepared]] = {}
 
 
 def _sources(spark: SparkSession, base_dir: str):
@@ -48,18 +50,24 @@ def _sources(spark: SparkSession, base_dir: str):
     return read_sources(spark, base_dir)
 
 
-def _prepared(spark: SparkSession, base_dir: str) -> D.Prepared:
+def _of_current_tables(spark: SparkSession, base_dir: str, known: dict, make: Callable[[], object]):
+    """What ``make`` returns, made anew whenever a source table has changed."""
     key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = D.prepare(_sources(spark, base_dir))
-    return _PREPARED[key]
+    state = tuple(storage.table_state(spark, table_path(base_dir, kind)) for kind in TABLES)
+    if key not in known or known[key][0] != state:
+        known[key] = (state, make())
+    return known[key][1]
+
+
+def _prepared(spark: SparkSession, base_dir: str) -> D.Prepared:
+    return _of_current_tables(spark, base_dir, _PREPARED, lambda: D.prepare(_sources(spark, base_dir)))
 
 
 def _detection(spark: SparkSession, base_dir: str) -> D.Detection:
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _DETECTIONS:
-        _DETECTIONS[key] = D.detect(_sources(spark, base_dir), prep=_prepared(spark, base_dir))
-    return _DETECTIONS[key]
+    def detect() -> D.Detection:
+        return D.detect(_sources(spark, base_dir), prep=_prepared(spark, base_dir))
+
+    return _of_current_tables(spark, base_dir, _DETECTIONS, detect)
 
 
 # --------------------------------------------------------------------------- weekly features
@@ -322,7 +330,11 @@ def _report(det: D.Detection, folder: str) -> None:
             (rate, f"{folder}/anomaly_rate", "parquet"),
         ]
     )
-    r = rate.collect()[0]
+    _log_rate(rate)
+
+
+def _log_rate(rate: DataFrame) -> None:
+    r = rate.first()
     log.info("fused anomaly rate %s of %s keys (%.4f)", r["n_flagged"], r["n_keys"], r["rate"] or 0.0)
 
 
@@ -341,9 +353,9 @@ def _write_all(outputs: list[tuple[DataFrame, str, str]]) -> None:
 
 
 def detect_and_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Detection and fusion, reporting the anomaly rate and histograms; returns the top 20."""
+    """Detection and fusion, logging the anomaly rate; returns the top 20 and writes nothing."""
     det = _detection(spark, base_dir)
-    _report(det, f"{run_dir(spark, 'detect-and-rank')}/reports")
+    _log_rate(anomaly_rate(det.fused))
     return D.top_anomalies(det.fused, 20)
 
 
@@ -356,7 +368,8 @@ def export_fused_decisions(spark: SparkSession, base_dir: str, out_dir: str | No
     fused = _detection(spark, base_dir).fused
     target = f"{out_dir or run_dir(spark, 'export')}/fused_decisions"
     storage.write_csv_folder(fused, target)
-    return spark.read.schema(fused.schema).option("header", True).csv(target)
+    log.info("wrote %s", target)
+    return storage.read_csv_folder(spark, target, fused.schema)
 
 
 def export_mitre_mapping(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -364,7 +377,8 @@ def export_mitre_mapping(spark: SparkSession, base_dir: str, out_dir: str | None
     text = _mapping_text(D.enrich(_detection(spark, base_dir)))
     target = f"{out_dir or run_dir(spark, 'export')}/mitre_mapping"
     storage.write_csv_folder(text, target)
-    return spark.read.schema(text.schema).option("header", True).csv(target)
+    log.info("wrote %s", target)
+    return storage.read_csv_folder(spark, target, text.schema)
 
 
 def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,9 +438,9 @@ def quarantine_invalid_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capped_source_read(spark: SparkSession, base_dir: str, limit: int = 1000) -> DataFrame:
-    """Desktop features over at most ``limit`` rows of each desktop log, for a quick run."""
-    s = read_capped_sources(spark, base_dir, {"logon": limit, "file": limit, "device": limit})
-    return fe.cert_weekly_features(s.logon, s.file, s.device)
+    """Weekly features of all domains over at most ``limit`` rows of each source, for a quick run."""
+    prepare_session(spark)
+    return fe.weekly_feature_table(fe.domain_features(read_capped_sources(spark, base_dir, dict.fromkeys(TABLES, limit))))
 
 
 # --------------------------------------------------------------------------- validated loading
@@ -453,7 +467,7 @@ def load_email_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def auth_lateral_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     auth = _sources(spark, base_dir).auth
-    return graph.lateral_reach(fe.auth_attempts(auth), fe.auth_weekly_features(auth))
+    return graph.lateral_reach(fe.auth_attempts(auth, named_only=False), fe.auth_weekly_features(auth))
 
 
 def host_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:

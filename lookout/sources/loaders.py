@@ -90,7 +90,7 @@ def email_events(email: DataFrame) -> tuple[DataFrame, DataFrame]:
     canonical = m.where(F.col("reason").isNull()).select(
         "msg_id", "user", "sent_at", "week", "subject", "body_len", "kw_hit"
     )
-    quarantine = m.where(F.col("reason").isNotNull()).select(*email.columns, "reason")
+    quarantine = m.where(F.col("reason").isNotNull()).select(*df.columns, "reason")
     return canonical, quarantine
 
 

@@ -29,7 +29,12 @@ SUFFIXES = {"logon.csv": "logon", "file.csv": "file", "device.csv": "device", "a
 CHUNK_ROWS = 50_000
 # Field text that stands for a missing value; an empty field stays an empty string.
 NULL_TOKEN = "\\N"
-_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm")
+_TIME_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "M/d/yyyy H:mm:ss[.SSSSSS]",
+    "M/d/yyyy H:mm",
+)
 
 _STAGED = T.StructType(
     [
@@ -65,7 +70,7 @@ def _expand(batches):
                         )
                         for chunk in reader:
                             records = chunk.to_json(orient="records", lines=True, force_ascii=False)
-                            lines = records.splitlines() if records else []
+                            lines = records.rstrip("\n").split("\n") if records else []  # other line ends belong to the text
                             yield pd.DataFrame(
                                 {
                                     "kind": kind,

@@ -28,6 +28,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_state(spark: SparkSession, path: str) -> tuple | None:
+    """Size, number of files and time of change of a table; None if it's absent."""
+    fs, hpath, _ = hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    size = fs.getContentSummary(hpath)
+    return size.getLength(), size.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Rename ``staged`` to ``target``, moving an existing target aside first."""
     fs, t, jvm = hadoop_fs(spark, target)
@@ -48,13 +57,28 @@ def staging_path(target: str) -> str:
     return f"{head}/._staging-{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Quotes are doubled, as other readers of delimited text expect, and outer blanks are part of a value.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv_folder(df: DataFrame, target: str) -> None:
     """Headered delimited text, nulls as empty fields, published atomically."""
     staged = staging_path(target)
-    df.write.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(staged)
+    df.write.options(**CSV_OPTIONS).option("emptyValue", '""').csv(staged)
     publish(df.sparkSession, staged, target)
 
 
+def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What ``write_csv_folder`` wrote."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
+
+
 def write_parquet_folder(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Parquet folder (optionally partitioned), published atomically."""
     staged = staging_path(target)
