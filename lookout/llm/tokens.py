@@ -81,13 +81,21 @@ class PieceEncoder:
         if self.chars > CACHED_CHARS:
             known.clear()
             self.chars = 0
-        new = [w for w in words if w not in known]
-        cut = [None if _BEYOND.search(w) else self.cut(w.lower() if self.lower else w) for w in new]
-        pieces = set().union(*[c for c in cut if c]).difference(known)
-        if pieces:
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = [words[i] for i in missing]
+        if _BEYOND.search("".join(new)):
+            for i in missing:
+                if _BEYOND.search(words[i]):
+                    found[i] = self.whole(words[i])
+            missing = [i for i in missing if found[i] is None]
+            new = [words[i] for i in missing]
+        cut = list(map(self.cut, map(str.lower, new) if self.lower else new))
+        if pieces := set().union(*cut).difference(known):
             self._learn(list(pieces))
-        made = {w: self.whole(w) if c is None else b"".join([known[p] for p in c]) for w, c in zip(new, cut)}
-        return [known[w] if w in known else made[w] for w in words]
+        for i, c in zip(missing, cut):
+            found[i] = known[c[0]] if len(c) == 1 else b"".join(map(known.__getitem__, c))
+        return found
 
     def _slice(self, texts: pa.StringArray, end: int) -> tuple[np.ndarray, np.ndarray]:
         odd = np.zeros(len(texts), bool)
@@ -105,11 +113,13 @@ class PieceEncoder:
         use[first] = len(words) + back
         use[first[odd]] = len(words) + len(opening) + np.arange(len(whole))
         use = np.insert(use, bounds[1:], len(table) - 1)
-        size = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        start = np.cumsum(size) - size
+        size = np.fromiter(map(len, table), np.int32, len(table)) // 4
+        start = np.cumsum(size, dtype=np.int32) - size
         count = size[use]
-        stop = np.cumsum(count)
-        ids = np.frombuffer(b"".join(table), "<u4")[np.repeat(start[use] - stop + count, count) + np.arange(stop[-1])]
+        stop = np.cumsum(count, dtype=np.int64)
+        at = np.repeat((start[use] - stop + count).astype(np.int32), count)
+        at += np.arange(len(at), dtype=np.int32)
+        ids = np.frombuffer(b"".join(table), "<u4").take(at)
         return ids, stop[bounds[1:] + np.arange(len(texts))]
 
     def encode(self, texts: pa.Array, end: int):
