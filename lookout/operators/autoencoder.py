@@ -5,14 +5,14 @@ after the first three layers and a linear output, fitted to reproduce the
 standardised features with mean squared error and Adam.
 
 Training keeps the rows distributed and moves only the parameters (a few
-hundred numbers).  Rows are assigned to shards by a seeded hash; shards are
-cached already partitioned by ``(domain, shard)``.  Each epoch is one Spark
-job: the current parameters and Adam moments are broadcast, every shard runs
-one epoch of shuffled mini-batch Adam in a seeded order, and the driver
-averages the returned parameters weighted by shard rows (model averaging).
-A single shard per domain is exactly sequential mini-batch Adam.  The same
-pass measures the incoming model's loss on the shard's train and validation
-rows, so the loss history costs no extra job.
+hundred numbers).  Every domain is spread over a fixed number of shards by a
+seeded hash, whatever its size.  Each epoch is one Spark job: every shard
+starts from the current parameters and Adam moments, runs one epoch of
+mini-batch Adam over its rows as they stream by, and the driver averages the
+few returned parameter vectors weighted by shard rows.  A task holds one Arrow
+batch of rows at a time; mini-batches are drawn in a seeded order within it.
+The same pass measures the incoming model's loss on the shard's train and
+validation rows, so the loss history costs no extra job.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class AutoencoderConfig:
     bottleneck: int = 8
     hidden: int | None = None
     seed: int = 42
-    shard_rows: int = 200_000
+    shards: int = 4  # per domain, at every size
     restore_best: bool = True
     beta1: float = 0.9
     beta2: float = 0.999
@@ -163,81 +163,32 @@ _SHARD_RESULT = T.StructType(
 
 
 def _epoch_fn(state_bc, epoch: int, cfg: AutoencoderConfig, sizes: dict[str, list[int]]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        domain = pdf["domain"].iloc[0]
-        shard = int(pdf["shard"].iloc[0])
-        theta, m, v, t = state_bc.value[domain]
-        sz = sizes[domain]
-        pdf = pdf.sort_values("ord", kind="stable")
-        train = pdf[pdf["role"] == 0]
-        val = pdf[pdf["role"] == 1]
-        x_tr = np.stack(train["z"].to_numpy()) if len(train) else np.zeros((0, sz[0]))
-        x_va = np.stack(val["z"].to_numpy()) if len(val) else np.zeros((0, sz[0]))
-        sse_tr = float(row_errors(theta, sz, x_tr).sum() * sz[0])
-        sse_va = float(row_errors(theta, sz, x_va).sum() * sz[0])
-        steps = 0
-        if epoch <= cfg.epochs and len(x_tr):
-            rng = np.random.default_rng([cfg.seed, DOMAINS.index(domain), epoch, shard])
-            theta, m, v, t1 = adam_epoch(theta, m, v, t, x_tr, rng, cfg, sz)
-            steps = t1 - t
-        return pd.DataFrame(
-            {
-                "domain": [domain],
-                "shard": [shard],
-                "n_train": [len(x_tr)],
-                "n_val": [len(x_va)],
-                "sse_train": [sse_tr],
-                "sse_val": [sse_va],
-                "steps": [steps],
-                "theta": [theta.tolist()],
-                "m": [m.tolist()],
-                "v": [v.tolist()],
-            }
-        )
-
-    return run
-
-
-_EPOCHS_RESULT = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("epoch", T.IntegerType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("n_val", T.LongType()),
-        T.StructField("sse_train", T.DoubleType()),
-        T.StructField("sse_val", T.DoubleType()),
-        T.StructField("theta", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _all_epochs_fn(init, cfg: AutoencoderConfig, sizes: dict[str, list[int]]):
-    """Every epoch of one single-shard domain inside one task (sequential Adam)."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        domain = pdf["domain"].iloc[0]
-        sz = sizes[domain]
-        theta, m, v, t = init[domain]
-        pdf = pdf.sort_values("ord", kind="stable")
-        train, val = pdf[pdf["role"] == 0], pdf[pdf["role"] == 1]
-        x_tr = np.stack(train["z"].to_numpy()) if len(train) else np.zeros((0, sz[0]))
-        x_va = np.stack(val["z"].to_numpy()) if len(val) else np.zeros((0, sz[0]))
-        out = []
-        for epoch in range(1, cfg.epochs + 1):
-            rng = np.random.default_rng([cfg.seed, DOMAINS.index(domain), epoch, 0])
-            theta, m, v, t = adam_epoch(theta, m, v, t, x_tr, rng, cfg, sz)
-            out.append(
-                (
-                    domain,
-                    epoch,
-                    len(x_tr),
-                    len(x_va),
-                    float(row_errors(theta, sz, x_tr).sum() * sz[0]),
-                    float(row_errors(theta, sz, x_va).sum() * sz[0]),
-                    theta.tolist(),
-                )
-            )
-        return pd.DataFrame(out, columns=_EPOCHS_RESULT.fieldNames())
+    """One epoch over one shard; the shard's rows arrive in batches in a fixed order."""
+
+    def run(batches):
+        domain = None
+        rows, sse, steps = [0, 0], [0.0, 0.0], 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if domain is None:
+                domain, shard = pdf["domain"].iloc[0], int(pdf["shard"].iloc[0])
+                sz = sizes[domain]
+                incoming, m, v, t = state_bc.value[domain]
+                theta = incoming
+                rng = np.random.default_rng([cfg.seed, DOMAINS.index(domain), epoch, shard])
+            x, role = np.stack(pdf["z"].to_numpy()), pdf["role"].to_numpy()
+            errors = row_errors(incoming, sz, x) * sz[0]
+            for r in (0, 1):
+                rows[r] += int((role == r).sum())
+                sse[r] += float(errors[role == r].sum())
+            if epoch <= cfg.epochs and (role == 0).any():
+                theta, m, v, after = adam_epoch(theta, m, v, t, x[role == 0], rng, cfg, sz)
+                steps += after - t
+                t = after
+        if domain is not None:
+            result = (domain, shard, *rows, *sse, steps, theta.tolist(), m.tolist(), v.tolist())
+            yield pd.DataFrame([result], columns=_SHARD_RESULT.fieldNames())
 
     return run
 
@@ -249,10 +200,10 @@ def _weighted(results, weights, name: str) -> np.ndarray:
 def train_autoencoders(
     rows: DataFrame, train_counts: dict[str, int], cfg: AutoencoderConfig | None = None
 ) -> TrainedAutoencoder:
-    """Fit one network per domain on the ``train`` rows of ``rows``.
+    """Fit one network on the ``train`` rows of each domain in ``train_counts``.
 
     ``rows`` holds ``domain, key, split, rank, z``; only train and validation
-    rows are read.  ``train_counts`` (train rows per domain) sizes the shards.
+    rows are read.
     """
     cfg = cfg or AutoencoderConfig()
     spark = rows.sparkSession
@@ -260,73 +211,49 @@ def train_autoencoders(
     domains = sorted(train_counts, key=DOMAINS.index)
     dims = {r["domain"]: r["d"] for r in rows.groupBy("domain").agg(F.max(F.size("z")).alias("d")).collect()}
     sizes = {d: layer_sizes(dims[d], cfg.hidden, cfg.bottleneck) for d in domains}
-    shards = {d: max(1, math.ceil(train_counts[d] / cfg.shard_rows)) for d in domains}
-    n_shards = F.lit(1)
-    for d in domains:
-        n_shards = F.when(F.col("domain") == d, F.lit(shards[d])).otherwise(n_shards)
+    position = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("domain")).cast("int") - 1
     data = (
-        rows.where(F.col("split").isin("train", "validation"))
+        rows.where(F.col("split").isin("train", "validation") & F.col("domain").isin(*domains))
         .select(
             "domain",
-            F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), n_shards).cast("int").alias("shard"),
+            F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), F.lit(cfg.shards)).cast("int").alias("shard"),
             F.when(F.col("split") == "train", 0).otherwise(1).alias("role"),
             F.col("rank").alias("ord"),
             "z",
         )
-        .repartition(sum(shards.values()), "domain", "shard")
+        .repartitionById(len(domains) * cfg.shards, position * cfg.shards + F.col("shard"))
+        .sortWithinPartitions("ord")
         .persist()
     )
     state = {}
     for d in domains:
         theta = init_params(sizes[d], cfg.seed + DOMAINS.index(d))
         state[d] = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
-    history, epoch_params = [], {d: [] for d in domains}
-    sc = spark.sparkContext
-    single = all(n == 1 for n in shards.values())
+    history, epoch_params, steps = [], {d: [] for d in domains}, dict.fromkeys(domains, 0)
     try:
-        if single:
-            # One shard per domain: averaging is a no-op, so all epochs run in one job.
-            out = data.groupBy("domain", "shard").applyInPandas(_all_epochs_fn(state, cfg, sizes), _EPOCHS_RESULT)
-            for r in sorted(out.collect(), key=lambda r: (r["domain"], r["epoch"])):
-                dim = sizes[r["domain"]][0]
-                history.append(
-                    {
-                        "domain": r["domain"],
-                        "epoch": r["epoch"],
-                        "train_loss": r["sse_train"] / max(1, r["n_train"] * dim),
-                        "val_loss": r["sse_val"] / max(1, r["n_val"] * dim),
-                    }
-                )
-                epoch_params[r["domain"]].append(np.asarray(r["theta"], dtype=float))
-        for epoch in range(1, cfg.epochs + 2) if not single else []:
-            bc = sc.broadcast(state)
-            out = data.groupBy("domain", "shard").applyInPandas(_epoch_fn(bc, epoch, cfg, sizes), _SHARD_RESULT)
-            results = sorted(out.collect(), key=lambda r: (r["domain"], r["shard"]))
+        # The pass after the last epoch only measures its model.
+        for epoch in range(1, cfg.epochs + 2):
+            bc = spark.sparkContext.broadcast(state)
+            results = data.mapInPandas(_epoch_fn(bc, epoch, cfg, sizes), _SHARD_RESULT).collect()
             bc.unpersist()
-            new_state = {}
+            state = {}
             for d in domains:
-                rs = [r for r in results if r["domain"] == d]
-                dim = sizes[d][0]
-                n_tr = sum(r["n_train"] for r in rs)
-                n_va = sum(r["n_val"] for r in rs)
+                rs = sorted((r for r in results if r["domain"] == d), key=lambda r: r["shard"])
+                n_tr, n_va = sum(r["n_train"] for r in rs), sum(r["n_val"] for r in rs)
                 if epoch > 1:
                     history.append(
                         {
                             "domain": d,
                             "epoch": epoch - 1,
-                            "train_loss": sum(r["sse_train"] for r in rs) / max(1, n_tr * dim),
-                            "val_loss": sum(r["sse_val"] for r in rs) / max(1, n_va * dim),
+                            "train_loss": sum(r["sse_train"] for r in rs) / max(1, n_tr * sizes[d][0]),
+                            "val_loss": sum(r["sse_val"] for r in rs) / max(1, n_va * sizes[d][0]),
                         }
                     )
-                if epoch > cfg.epochs:
-                    continue
-                w = np.array([r["n_train"] for r in rs], dtype=float)
-                w = w / w.sum()
-                t = state[d][3] + int(round(sum(wi * r["steps"] for wi, r in zip(w, rs))))
-                new_state[d] = (_weighted(rs, w, "theta"), _weighted(rs, w, "m"), _weighted(rs, w, "v"), t)
-                epoch_params[d].append(new_state[d][0])
-            if epoch <= cfg.epochs:
-                state = new_state
+                w = np.array([r["n_train"] for r in rs], dtype=float) / n_tr
+                t = steps[d] = steps[d] + int(round(sum(wi * r["steps"] for wi, r in zip(w, rs))))
+                state[d] = (_weighted(rs, w, "theta"), _weighted(rs, w, "m"), _weighted(rs, w, "v"), t)
+                if epoch <= cfg.epochs:
+                    epoch_params[d].append(state[d][0])
     finally:
         data.unpersist()
     hist = pd.DataFrame(history)

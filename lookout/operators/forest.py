@@ -5,11 +5,10 @@ Each of the ``trees`` trees is grown on ``min(256, m)`` distinct train rows,
 ``ceil(log2(sample size))``.  A node splits a random non-constant feature at a
 uniform point between its minimum and maximum.
 
-Nothing is cross-joined with the trees.  The split already numbers train
-rows in a uniformly random order (``rank``), so the first
-``min(m, trees * samples)`` of them form a random pool.  Each tree draws its
-distinct positions in that pool (a small seeded table bounded by
-``trees * samples``), an equi-join fetches those rows, and the trees grow in
+Nothing is cross-joined with the trees.  The split already numbers the train
+rows (``rank``).  Each tree draws its distinct positions among all of them (a
+small seeded table bounded by ``trees * samples``), an equi-join fetches those
+rows, and the trees grow in
 parallel, one ``applyInPandas`` group per ``(domain, tree)``.  The fitted
 forest holds at most ``trees * (2 * samples - 1)`` nodes per domain, a bound
 set by the parameters, not the data, so it is broadcast for scoring.
@@ -222,3 +221,30 @@ def forest_frame(spark, forests: dict[str, Forest]) -> DataFrame:
         rows,
         "domain string, tree int, node int, feature int, threshold double, left int, right int, value double",
     )
+
+
+NODE_ARRAYS = ("feature", "threshold", "left", "right", "value")
+STORED_TREES = T.StructType(
+    _TREE_SCHEMA.fields + [T.StructField("sample_size", T.IntegerType()), T.StructField("max_depth", T.IntegerType())]
+)
+
+
+def tree_frame(spark, forests: dict[str, Forest]) -> DataFrame:
+    """One row per tree with its node arrays and the forest's sample size and depth, for storing a fitted forest."""
+    rows = [
+        (d, t, *(getattr(fo, name)[t].tolist() for name in NODE_ARRAYS), fo.sample_size, fo.max_depth)
+        for d, fo in forests.items()
+        for t in range(fo.feature.shape[0])
+    ]
+    return spark.createDataFrame(rows, STORED_TREES)
+
+
+def forests_from_frame(trees: DataFrame) -> dict[str, Forest]:
+    """Read forests back from ``tree_frame`` (a fixed number of trees per domain)."""
+    by_domain: dict[str, list] = {}
+    for r in sorted(trees.collect(), key=lambda r: (r["domain"], r["tree"])):
+        by_domain.setdefault(r["domain"], []).append(r)
+    return {
+        d: Forest(*(np.array([r[name] for r in ts]) for name in NODE_ARRAYS), ts[0]["sample_size"], ts[0]["max_depth"])
+        for d, ts in by_domain.items()
+    }

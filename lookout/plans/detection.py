@@ -20,7 +20,7 @@ from lookout.operators.autoencoder import AutoencoderConfig, TrainedAutoencoder,
 from lookout.operators.features import DOMAINS, domain_features, from_long, weekly_feature_table
 from lookout.operators.forest import Forest, ForestConfig, fit_forests
 from lookout.operators.fusion import fuse
-from lookout.operators.prepare import SEED, assign_split, check_split_sizes, standardize
+from lookout.operators.prepare import SEED, apply_scaler, assign_split, check_split_sizes, fit_scaler
 from lookout.operators.reports import count_grid, histogram, top_by
 from lookout.operators.scoring import minmax_scale, score_rows, test_signals, validation_thresholds
 from lookout.session import ensure_checkpoint_dir
@@ -57,6 +57,7 @@ class Prepared:
     per_domain: dict[str, DataFrame]
     rows: DataFrame  # domain, user, week, key, features, rank, split, z
     sizes: dict[str, dict[str, int]]
+    scaler: DataFrame  # domain, mean, sd
 
     @property
     def domains(self) -> list[str]:
@@ -68,14 +69,19 @@ class Prepared:
 
 def prepare(src: LogSources, cfg: DetectionConfig | None = None) -> Prepared:
     """Weekly features, exact random split and standardisation, persisted."""
+    return prepare_weekly(materialize(weekly_feature_table(domain_features(src))), cfg)
+
+
+def prepare_weekly(weekly: DataFrame, cfg: DetectionConfig | None = None) -> Prepared:
+    """Split and standardise a stored long feature table."""
     cfg = cfg or DetectionConfig()
-    weekly = materialize(weekly_feature_table(domain_features(src)))
     present = [r["domain"] for r in weekly.select("domain").distinct().collect()]
     per_domain = {d: from_long(weekly, d) for d in DOMAINS if d in present}
     split = assign_split(weekly, seed=cfg.seed, salt_by_domain=cfg.salt_split_by_domain)
-    rows = materialize(standardize(split, fit_on=cfg.fit_scaler_on))
-    sizes = check_split_sizes(rows)
-    return Prepared(per_domain=per_domain, rows=rows, sizes=sizes)
+    basis = split.where(F.col("split") == cfg.fit_scaler_on) if cfg.fit_scaler_on else weekly
+    scaler = materialize(fit_scaler(basis))
+    rows = materialize(apply_scaler(split, scaler))
+    return Prepared(per_domain=per_domain, rows=rows, sizes=check_split_sizes(rows), scaler=scaler)
 
 
 @dataclass

@@ -11,6 +11,7 @@ session, jobs over the same folder share one detection run.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookout.functions import entity_key, week_start
-from lookout.operators import approx, graph, quality
+from lookout.operators import approx, case_files, graph, history, quality
 from lookout.operators import features as fe
 from lookout.operators import rules as R
 from lookout.operators.autoencoder import history_frame, model_frame
@@ -29,10 +30,14 @@ from lookout.operators.prepare import assign_split, standardize
 from lookout.operators.reports import top_by
 from lookout.operators.scoring import validation_thresholds
 from lookout.plans import detection as D
+from lookout.plans.backtest import alerts_per_week, walk_forward
+from lookout.plans.stored_models import FittedModels, load_models, save_models, score_and_explain
 from lookout.session import prepare_session, run_dir
 from lookout.sources import loaders, storage
+from lookout.sources.live_feed import feed_sources, read_feed
 from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read_sources, read_table, table_path
 from lookout.streaming import alerts as streaming_alerts
+from lookout.streaming import deliveries
 from lookout.streaming import features as streaming_features
 from lookout.streaming import ingest as streaming_ingest
 from lookout.streaming import late as streaming_late
@@ -546,13 +551,79 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_fused_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fused decisions emitted by the stream as weeks close, scored with models fitted on the history."""
-    models = streaming_scoring.FittedModels.from_detection(_detection(spark, base_dir))
+    models = _stored_models(spark, base_dir)
     folder = run_dir(spark, "stream-scoring")
     streaming_scoring.run_fused_scoring(spark, base_dir, models, f"{folder}/decisions", f"{folder}/checkpoint")
     out = streaming_scoring.read_decisions(spark, f"{folder}/decisions")
     return out if out is not None else spark.createDataFrame([], _fused_schema())
 
 
+def stream_late_arrivals_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of each live delivery whose week its source had already passed."""
+    prepare_session(spark)
+    folder = run_dir(spark, "stream-late-deliveries")
+    deliveries.run_late_by_delivery(spark, base_dir, f"{folder}/counts", f"{folder}/checkpoint")
+    return deliveries.late_by_delivery(spark, f"{folder}/counts")
+
+
+def stream_fused_scoring_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fused decisions of the live feed's user-weeks, emitted as their weeks close, from stored models."""
+    models = _stored_models(spark, base_dir)
+    folder = run_dir(spark, "stream-weekly-scoring")
+    deliveries.run_weekly_scoring(spark, base_dir, models, folder, f"{folder}/checkpoint")
+    return deliveries.weekly_decisions(spark, folder)
+
+
+# --------------------------------------------------------------------------- stored models and history
+
+
+def _stored_models(spark: SparkSession, base_dir: str) -> FittedModels:
+    """Fit on the log tables, store the fitted state and read it back."""
+    folder = run_dir(spark, "models")
+    save_models(_detection(spark, base_dir), folder)
+    log.info("stored models in %s", folder)
+    return load_models(spark, folder)
+
+
+def score_new_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and explain every user-week of the live feed with models stored after fitting on the log tables."""
+    models = _stored_models(spark, base_dir)
+    return storage.stored(score_and_explain(feed_sources(read_feed(spark, base_dir)), models), "new-weeks")
+
+
+def feature_drift_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each weekly measure of the live feed has moved from the log tables."""
+    past = weekly_features(spark, base_dir)
+    new = fe.weekly_feature_table(fe.domain_features(feed_sources(read_feed(spark, base_dir))))
+    return history.feature_drift(past, new, D.materialize)
+
+
+def user_history_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each weekly measure against the same user's earlier weeks."""
+    return history.user_history_shifts(_per_domain(spark, base_dir))
+
+
+def rule_evidence_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the log rows behind every fired rule, by week and sorted by key, and read them back.
+
+    A reader of one user-week opens its week's folder and skips the row groups of other keys.
+    """
+    cases = case_files.rule_evidence_events(_sources(spark, base_dir))
+    target = f"{run_dir(spark, 'case-files')}/events"
+    ordered = cases.hint("rebalance", F.col("week")).sortWithinPartitions("week", "key")
+    storage.write_parquet_folder(ordered, target, partition_by=["week"])
+    return spark.read.schema(cases.schema).parquet(target).drop("week")
+
+
+BACKTEST_REFITS = [dt.date(2025, 4, 7), dt.date(2025, 5, 5), dt.date(2025, 6, 2)]
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str, refits: list[dt.date] = BACKTEST_REFITS) -> DataFrame:
+    """Alerts that each past week would have raised with models fitted on earlier weeks; every decision is written."""
+    weekly = D.materialize(weekly_features(spark, base_dir))
+    return alerts_per_week(storage.stored(walk_forward(weekly, refits), "backtest"))
+
+
 def _fused_schema() -> str:
     return D.ENRICHED_SCHEMA.split(", offhours_access")[0]
 

@@ -142,7 +142,7 @@ def test_autoencoder_learns_and_ranks_outliers(spark):
 
 def test_sharded_training_is_deterministic(spark):
     df = _correlated(spark, n=600, outliers=0)
-    cfg = AE.AutoencoderConfig(epochs=3, shard_rows=200)
+    cfg = AE.AutoencoderConfig(epochs=3)
     a = AE.train_autoencoders(df, {"CERT": 480, "LANL": 480}, cfg)
     b = AE.train_autoencoders(df.repartition(7), {"CERT": 480, "LANL": 480}, cfg)
     for d in a.params:

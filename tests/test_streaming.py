@@ -150,12 +150,14 @@ def test_late_arrivals_match_file_order(spark, staged):
 
 def test_live_fused_scoring_laws(spark, staged):
     from lookout.plans import detection as D
+    from lookout.plans.stored_models import load_models, save_models
     from lookout.streaming import scoring
 
     base, root = staged
     whole = read_sources(spark, base)
     det = D.detect(whole)
-    models = scoring.FittedModels.from_detection(det)
+    save_models(det, os.path.join(root, "models"))
+    models = load_models(spark, os.path.join(root, "models"))
     out = os.path.join(root, "live")
     scoring.run_fused_scoring(spark, base, models, out, os.path.join(root, "ck-live"))
     live = scoring.read_decisions(spark, out)
