@@ -35,6 +35,7 @@ from lookout.plans.stored_models import FittedModels, load_models, save_models,
 from lookout.session import prepare_session, run_dir
 from lookout.sources import loaders, storage
 from lookout.sources.live_feed import feed_sources, read_feed
+from lookout.sources.staging import read_uploads
 from lookout.sources.tables import TABLES, LogSources, read_capped_sources, read_sources, read_table, table_path
 from lookout.streaming import alerts as streaming_alerts
 from lookout.streaming import deliveries
@@ -388,11 +389,21 @@ def export_mitre_mapping(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole run: detection, explanation, ranked reports and both written tables."""
-    src = _sources(spark, base_dir)
+    return _explain_and_export(spark, _sources(spark, base_dir), lambda: _detection(spark, base_dir))
+
+
+def detect_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run over a folder of uploaded CSV files and ZIP archives."""
+    prepare_session(spark)
+    src = read_uploads(spark, folder)
+    return _explain_and_export(spark, src, lambda: D.detect(src))
+
+
+def _explain_and_export(spark: SparkSession, src: LogSources, detect: Callable[[], D.Detection]) -> DataFrame:
     if not fe.domain_features(src):
         log.info("no domain has usable sources; nothing written")
         return spark.createDataFrame([], D.ENRICHED_SCHEMA)
-    det = _detection(spark, base_dir)
+    det = detect()
     folder = run_dir(spark, "detect-explain-export")
     enriched = D.materialize(D.enrich(det))
     _write_all(
@@ -404,6 +415,7 @@ def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:
         ]
     )
     _report(det, f"{folder}/reports")
+    log.info("wrote %s", folder)
     return enriched
 
 

@@ -69,15 +69,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/lookout/rdd")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local-mode path."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -7,8 +7,9 @@ ends (ignoring case) in ``logon.csv``, ``file.csv``, ``device.csv``,
 pandas' CSV reader.  Rows leave the task as ``kind, archive, member, row_no``
 plus the record as JSON text, so any header is accepted.  ``staged_sources``
 turns those rows back into typed source tables (aliases resolved later by
-the jobs).  ``read_csv_sources`` does the same for loose CSV files under a
-folder, read directly by Spark's CSV source.
+the jobs).  ``read_csv_sources`` does the same for loose CSV files, read by
+Spark's CSV source, and ``read_uploads`` joins both for a folder that holds
+archives and loose files.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lookout.session import ship_library
-from lookout.sources.tables import LogSources
+from lookout.session import run_dir, ship_library
+from lookout.sources.storage import hadoop_fs
+from lookout.sources.tables import LogSources, normalize_columns
 
 # Member-name suffix (lower-cased) -> source kind.
 SUFFIXES = {"logon.csv": "logon", "file.csv": "file", "device.csv": "device", "auth.csv": "auth", "emails.csv": "email"}
@@ -86,7 +88,8 @@ def _expand(batches):
 def stage_archives(spark: SparkSession, archives: str) -> DataFrame:
     """One row per CSV record of every routed member of the ZIP archives at ``archives``."""
     ship_library(spark)
-    blobs = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(archives)
+    found = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
+    blobs = found.load(archives)
     return blobs.select("path", "content").mapInPandas(_expand, _STAGED)
 
 
@@ -122,24 +125,50 @@ def staged_sources(staged: DataFrame) -> LogSources:
     return LogSources(**frames)
 
 
-def read_csv_sources(spark: SparkSession, root: str) -> LogSources:
-    """Loose CSV exports under ``root`` (any depth), routed by file-name suffix."""
-    frames = {}
-    for suffix, kind in SUFFIXES.items():
-        glob = "*" + "".join(f"[{ch.lower()}{ch.upper()}]" if ch.isalpha() else ch for ch in suffix)
-        reader = (
-            spark.read.option("header", True)
-            .option("recursiveFileLookup", True)
-            .option("pathGlobFilter", glob)
-            .option("multiLine", kind == "email")
-            .option("escape", '"')
-            .option("nullValue", NULL_TOKEN)
-        )
-        try:
-            df = reader.csv(root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                continue
-            raise
-        frames[kind] = _typed(kind, df)
+def _loose_files(spark: SparkSession, root: str) -> dict[tuple[str, str], list[str]]:
+    """Loose CSV files under ``root`` by source kind and header line; only each file's first line is read."""
+    fs, path, jvm = hadoop_fs(spark, root)
+    found: dict[tuple[str, str], list[str]] = {}
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if kind := route(file.getName()):
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+            header = reader.readLine()
+            reader.close()
+            if header:
+                found.setdefault((kind, header), []).append(file.toString())
+    return found
+
+
+def _stack(parts: list[tuple[str, DataFrame]]) -> LogSources:
+    """Tables of the same kind, whatever their column names and order, as one."""
+    frames: dict[str, DataFrame] = {}
+    for kind, df in parts:
+        df = normalize_columns(df, kind)
+        frames[kind] = frames[kind].unionByName(df, allowMissingColumns=True) if kind in frames else df
     return LogSources(**frames)
+
+
+def read_csv_sources(spark: SparkSession, root: str) -> LogSources:
+    """Loose CSV exports under ``root`` (any depth), routed by file-name suffix.
+
+    Files of one source may differ in the order of their columns.  Fields may
+    hold line breaks, so each file is read by one task.
+    """
+    parts = []
+    for (kind, _), paths in sorted(_loose_files(spark, root).items()):
+        reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue=NULL_TOKEN)
+        parts.append((kind, _typed(kind, reader.csv(paths))))
+    return _stack(parts)
+
+
+def read_uploads(spark: SparkSession, root: str) -> LogSources:
+    """All sources in a folder of ZIP archives and loose CSV files; files with other names are ignored.
+
+    Archives are unpacked once, to a table partitioned by source.
+    """
+    target = run_dir(spark, "unpacked")
+    stage_archives(spark, root).write.partitionBy("kind").parquet(target)
+    packed = staged_sources(spark.read.schema(_STAGED).parquet(target))
+    return _stack([*packed.present().items(), *read_csv_sources(spark, root).present().items()])
