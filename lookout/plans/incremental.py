@@ -8,9 +8,9 @@ feature table under the batch id.  Replaying a batch appends nothing and
 merges identical rows, so the table does not change.
 
 ``build_resumable`` writes the feature table one unit (a domain) at a time:
-each unit is staged, published by rename and then recorded in a progress
-folder, so a restarted build skips finished units and no partial unit is
-ever visible.
+a finished unit is renamed into a progress folder, which a restarted build
+takes over, and the whole table appears at once by a last rename.  So a build
+that stops anywhere leaves no part of the table visible.
 """
 
 from __future__ import annotations
@@ -115,25 +115,22 @@ def build_resumable(
     out: str,
     on_unit_done: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Build the long feature table under ``out/table``, one domain per unit, resumably."""
+    """Build the long feature table, one domain per unit; it appears as ``out/table`` once all units are done.
+
+    Finished units wait in ``out/_units``, where the next build finds them.
+    """
     out = out.rstrip("/")
-    fs, _, jvm = hadoop_fs(spark, out)
-    Path = jvm.org.apache.hadoop.fs.Path
-    per_domain = fe.domain_features(src)
-    for domain in fe.DOMAINS:
-        if domain not in per_domain:
-            continue
-        marker = Path(f"{out}/_progress/{domain}.done")
-        target = f"{out}/table/domain={domain}"
-        if fs.exists(marker):
-            continue
-        if not exists(spark, target):
+    table, units = f"{out}/table", f"{out}/_units"
+    if not exists(spark, table):
+        per_domain = fe.domain_features(src)
+        for domain in fe.DOMAINS:
+            unit = f"{units}/domain={domain}"
+            if domain not in per_domain or exists(spark, unit):
+                continue
             staged = f"{out}/._staging-{domain}-{uuid.uuid4().hex[:12]}"
             fe.to_long(domain, per_domain[domain]).drop("domain").write.parquet(staged)
-            publish(spark, staged, target)
-        fs.mkdirs(marker.getParent())
-        fs.create(marker, True).close()
-        if on_unit_done is not None:
-            on_unit_done(domain)
-    return spark.read.parquet(f"{out}/table").select("domain", "user", "week", "key", "features")
-
+            publish(spark, staged, unit)
+            if on_unit_done is not None:
+                on_unit_done(domain)
+        publish(spark, units, table)
+    return spark.read.parquet(table).select("domain", "user", "week", "key", "features")

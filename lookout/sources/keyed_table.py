@@ -1,11 +1,12 @@
 """A keyed Parquet table kept current by merging batches of replacement rows.
 
-Layout: ``<path>/<p1>=<v1>/.../v=<version>/part-*.parquet``.  A merge rewrites
-only the partitions its rows touch: for each one it writes the previous
-version's rows minus the replaced keys plus the new rows as a new version
-folder, staged and then published by an atomic rename.  Readers take the
-highest version of every partition.  Nothing is overwritten or deleted, so a
-merge that stops half-way leaves every partition at a complete version, and
+Layout: ``<path>/<p1>=<v1>/.../bucket=<b>/v=<version>/part-*.parquet``.  The rows
+of a partition are divided into buckets by a hash of their other keys.  A merge
+rewrites only the buckets its rows touch, each in a task of its own: it writes
+the previous version's rows minus the replaced keys plus the new rows as a new
+version folder, staged and then published by an atomic rename.  Readers take the
+highest version of every bucket.  Nothing is overwritten or deleted, so a
+merge that stops half-way leaves every bucket at a complete version, and
 replaying a merge with the same version number changes nothing.
 """
 
@@ -19,17 +20,29 @@ from pyspark.sql import functions as F
 from lookout.sources.storage import hadoop_fs
 
 
+BUCKETS = 4
+
+
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: list[str]):
+    """``buckets`` is the number of buckets in a partition; it must stay the same for all merges into a table.
+
+    Choose it so that a bucket's rows fit one task.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: list[str], partition_by: list[str], buckets: int = BUCKETS
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
-        self.partition_by = partition_by
+        self.partition_by = [*partition_by, "bucket"]
+        rest = [k for k in keys if k not in partition_by]
+        self._bucket = F.pmod(F.xxhash64(*rest), F.lit(buckets)).cast("int")
 
     # ------------------------------------------------------------------ listing
 
     def _versions(self) -> dict[tuple[str, ...], tuple[int, str]]:
-        """Latest version folder of each partition (a driver-side directory listing)."""
+        """Latest version folder of each bucket (a driver-side directory listing)."""
         fs, root, jvm = hadoop_fs(self.spark, self.path)
         if not fs.exists(root):
             return {}
@@ -52,13 +65,14 @@ class KeyedTable:
             return None
         paths = [p for _, p in latest.values()]
         reader = self.spark.read.option("basePath", self.path)
-        df = reader.parquet(*paths).drop("v")
+        df = reader.parquet(*paths).drop("v", "bucket")
         return df
 
     # ------------------------------------------------------------------ merging
 
     def merge(self, updates: DataFrame, version: int) -> None:
         """Replace the rows of ``updates``' keys (insert new ones) as version ``version``."""
+        updates = updates.withColumn("bucket", self._bucket)
         touched = [tuple(str(v) for v in r) for r in updates.select(*self.partition_by).distinct().collect()]
         if not touched:
             return
@@ -78,8 +92,7 @@ class KeyedTable:
             F.broadcast(wanted), [merged[p].cast("string") == wanted[p] for p in self.partition_by], "left_semi"
         )
         staged = f"{self.path}/._staging-{uuid.uuid4().hex[:12]}"
-        # One task per touched partition: a partition holds keyed summary rows
-        # (such as one domain-week of user-weeks), so each version is one file.
+        # One task per touched bucket, so each version is one file.
         merged.repartition(*self.partition_by).write.partitionBy(*self.partition_by).parquet(staged)
         fs, _, jvm = hadoop_fs(self.spark, staged)
         Path = jvm.org.apache.hadoop.fs.Path

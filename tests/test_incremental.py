@@ -28,6 +28,16 @@ def test_keyed_table_merge_and_replay(spark, tmp_path):
     assert {(r.user, r.week): r.n for r in t.current().collect()} == cur
 
 
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "kt"), ["user", "week"], ["week"], buckets=8)
+    schema = "user string, week date, n bigint"
+    t.merge(spark.createDataFrame([(f"u{i}", W1, i) for i in range(100)], schema), 0)
+    t.merge(spark.createDataFrame([("u7", W1, 700)], schema), 1)
+    assert len(list((tmp_path / "kt").glob("week=*/bucket=*/v=0"))) == 8
+    assert len(list((tmp_path / "kt").glob("week=*/bucket=*/v=1"))) == 1
+    assert {r.user: r.n for r in t.current().collect()} == {f"u{i}": i for i in range(100)} | {"u7": 700}
+
+
 def test_store_matches_whole_build_with_replay(spark, tmp_path):
     src = read_sources(spark, data_dir("sf0.001"))
     # Batches cut by event time would be too tidy; cut by a row hash so late rows and copies cross batches.
@@ -62,7 +72,30 @@ def test_resumable_build_skips_finished_units(spark, tmp_path):
 
     with pytest.raises(RuntimeError):
         build_resumable(spark, src, out, on_unit_done=stop)
+    assert not (tmp_path / "build" / "table").exists()
     seen = []
     table = build_resumable(spark, src, out, on_unit_done=seen.append)
     assert done == ["CERT"] and seen == ["LANL", "ENRON"]
+    whole = fe.weekly_feature_table(fe.domain_features(src))
+    assert table.count() == whole.count()
+    assert table.select("domain", "key").exceptAll(whole.select("domain", "key")).isEmpty()
+
+
+def test_resumable_build_stopped_within_a_unit(spark, tmp_path, monkeypatch):
+    src = read_sources(spark, data_dir("sf0.001"))
+    out = str(tmp_path / "build")
+    make = fe.to_long
+
+    def fail_late(domain, feats):
+        rows = make(domain, feats)
+        return rows if domain != "LANL" else rows.withColumn("key", F.raise_error(F.lit("stopped")).cast("string"))
+
+    monkeypatch.setattr(fe, "to_long", fail_late)
+    with pytest.raises(Exception, match="stopped"):
+        build_resumable(spark, src, out)
+    assert not (tmp_path / "build" / "table").exists()
+    monkeypatch.undo()
+    seen = []
+    table = build_resumable(spark, src, out, on_unit_done=seen.append)
+    assert seen == ["LANL", "ENRON"]
     assert table.count() == fe.weekly_feature_table(fe.domain_features(src)).count()
