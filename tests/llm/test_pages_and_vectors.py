@@ -48,6 +48,27 @@ def test_main_text(spark):
     assert main_text.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_main_text_within_suspicious_or_unclosed_elements():
+    words = " ".join(["word"] * 60)
+    part = f"<p>{words}</p>"
+    weights = {"article": -200.0, "main": -200.0}
+    for page in (
+        f'<div class="site no-sidebar"><div>{part}</div></div><footer>Imprint</footer>',
+        f'<div class="sidebar widget"><p>{words}</div>',
+        f'<div class="post has-comments"><article>{part}</article></div>',
+        f'<form id="page">{part}</form>',
+        f"<header>Menu<main>{part}</main></header>",
+        f'<ul><li class="share">x<li>y</ul>{part}',
+        f'<dl><dt class="ad">x<dd>y</dl>{part}',
+        f'<table><tr><td class="ad">x<td>y<tr><td>z</table>{part}',
+        f"<head><title>T</title><body>{part}",
+        f"<nav>Home{part}",
+    ):
+        assert main_text.main_text(page, weights) == words, page
+    headed = f'<article>{part}<h2 id="search-options">Search options</h2>{part}<div class="comments"><p>{words}</div></article>'
+    assert main_text.main_text(headed, weights) == f"{words}\n\nSearch options\n\n{words}"
+
+
 def vectors(spark):
     rng = np.random.default_rng(6)
     x = rng.standard_normal((400, 24))
