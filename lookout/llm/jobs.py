@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookout.llm import (
+    clustering,
     grammar_store,
     license_scan,
     main_text,
@@ -71,3 +72,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(corpus_table(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters after five rounds of exact k-means."""
+    return clustering.cluster_vectors(corpus_table(spark, folder, "embeddings"), k=40, rounds=5)
