@@ -12,6 +12,7 @@ from lookout.llm import (
     main_text,
     mixing,
     packing,
+    phrases,
     simhash,
     toxicity,
     vector_dedup,
@@ -77,3 +78,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings of 64 components in 40 clusters after five rounds of exact k-means."""
     return clustering.cluster_vectors(corpus_table(spark, folder, "embeddings"), k=40, rounds=5)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together, among those with 30 occurrences."""
+    return phrases.collocations(corpus_table(spark, folder, "documents"), least=30, top=2000)
