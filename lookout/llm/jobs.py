@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lookout.llm import (
     clustering,
     grammar_store,
+    language_model,
     license_scan,
     main_text,
     mixing,
@@ -83,3 +84,9 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words most belong together, among those with 30 occurrences."""
     return phrases.collocations(corpus_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model learned outside the held-out fold."""
+    documents = corpus_table(spark, folder, "documents")
+    return language_model.language_scores(documents, tokenizer_file("byte_bpe_50k.json"))

@@ -75,7 +75,7 @@ class PieceEncoder:
                 self.known[p] = self.whole(p)
         self.chars += sum(map(len, pieces))
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word by itself."""
         known = self.known
         if self.chars > CACHED_CHARS:
@@ -108,8 +108,8 @@ class PieceEncoder:
         words, use = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int32)
         first = bounds[:-1]  # the first word of a text has no blank before it
         opening, back = np.unique(use[first], return_inverse=True)
-        table = self._words([w if self.lower else " " + w for w in words])
-        table += self._words([words[i] for i in opening]) + whole + [np.array([end], "<u4").tobytes()]
+        table = self.word_ids([w if self.lower else " " + w for w in words])
+        table += self.word_ids([words[i] for i in opening]) + whole + [np.array([end], "<u4").tobytes()]
         use[first] = len(words) + back
         use[first[odd]] = len(words) + len(opening) + np.arange(len(whole))
         use = np.insert(use, bounds[1:], len(table) - 1)
