@@ -12,6 +12,9 @@ the words found there, and the shuffled texts give the exact counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from lookout.sources.storage import stored
 
 LONGEST = 4
 FILTER_BITS = 27  # 16 MB; a fuller filter lets more rare phrases through but loses no frequent one
+BUCKET_BITS = 14  # fingerprints are counted by their first bits, one bucket at a time
 _CHUNK = 1 << 21
 _HELD = 1 << 22
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -106,6 +110,7 @@ class Words:
         offsets = np.r_[0, ends[size - 1 :: size]].astype(np.int32)
         return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(letters))
 
+    @cached_property
     def codes(self) -> np.ndarray:
         """A number per word, equal only for words of equal text; fingerprints that several texts share are told apart."""
         _, one, code = np.unique(self.word_hash, return_index=True, return_inverse=True)
@@ -148,11 +153,31 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[Words, list[str]]]:
         at = stop
 
 
-def _counted(found: list[np.ndarray]) -> pa.RecordBatch:
-    values = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+def _packed(found: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """``bucket, prints, counts``: the fingerprints by their first bits, in 4 bytes each, with counts up to ``least``."""
+    values = np.sort(np.concatenate(found)) >> np.uint64(64 - BUCKET_BITS - 32)
     first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
-    counts = np.diff(np.r_[first, len(values)])
-    return pa.RecordBatch.from_arrays([pa.array(values[first].view(np.int64)), pa.array(counts)], ["print", "n"])
+    counts = np.minimum(np.diff(np.r_[first, len(values)]), least).astype(np.uint32)
+    bucket = (values[first] >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
+    offsets = pa.py_buffer((np.r_[starts, len(bucket)] * 4).astype(np.int32))
+    packed = [
+        pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(np.ascontiguousarray(part))])
+        for part in (values[first].astype(np.uint32), counts)
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *packed], ["bucket", "prints", "counts"])
+
+
+def _filter_part(prints: list[bytes], counts: list[bytes], least: int) -> bytes:
+    """One bucket's part of the filter: a bit is set where a fingerprint occurs ``least`` times or more."""
+    values, n = np.frombuffer(b"".join(prints), np.uint32), np.frombuffer(b"".join(counts), np.uint32)
+    order = np.argsort(values)
+    values = values[order]
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    often = values[first[np.add.reduceat(n[order].astype(np.int64), first) >= least]]
+    bits = np.zeros(1 << (FILTER_BITS - BUCKET_BITS), bool)
+    bits[often >> np.uint32(32 + BUCKET_BITS - FILTER_BITS)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def _passes(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -177,7 +202,7 @@ def _likely(words: Words, size: int, filters: dict) -> np.ndarray:
 def _frequent(texts: DataFrame, sizes: tuple[int, ...], filters: dict, least: int):
     """A bit filter that every phrase of these sizes with at least ``least`` occurrences passes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
             for words, _ in _runs(batch):
@@ -185,17 +210,25 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], filters: dict, least: in
                     found.append(words.prints(_likely(words, size, filters), size))
                     held += len(found[-1])
                 if held > _HELD:
-                    yield _counted(found)
+                    yield _packed(found, least)
                     found, held = [], 0
-        yield _counted(found)
+        if held:
+            yield _packed(found, least)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for bucket, parts in groupby(rows, itemgetter(0)):
+            _, prints, counts = zip(*parts)
+            part = _filter_part(prints, counts, least)
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([part])], ["bucket", "bits"])
 
-    counts = texts.mapInArrow(run, "print bigint, n bigint").groupBy("print").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("print", 64 - FILTER_BITS)
-    flag = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {64 - FILTER_BITS}) & 63 AS int))")
-    cells = counts.where(F.col("n") >= least).groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(flag).alias("bits"))
-    table, bits = cells.toArrow(), np.zeros(1 << (FILTER_BITS - 6), "<i8")  # bounded by the size of the filter
-    bits[table["cell"].to_numpy()] = table["bits"].to_numpy()
-    return texts.sparkSession.sparkContext.broadcast(bits.tobytes())
+    packed = texts.mapInArrow(count, "bucket int, prints binary, counts binary")
+    parts = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(build, "bucket int, bits binary")
+    size = 1 << (FILTER_BITS - BUCKET_BITS - 3)
+    bits = bytearray(1 << (FILTER_BITS - 3))
+    for row in parts.collect():  # at most the size of the filter
+        bits[row.bucket * size : (row.bucket + 1) * size] = row.bits
+    return texts.sparkSession.sparkContext.broadcast(bytes(bits))
 
 
 def cut_phrases(words: Words, first: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -205,7 +238,7 @@ def cut_phrases(words: Words, first: np.ndarray, size: int) -> tuple[pa.Array, n
     for it if their words equal those found there, else they are cut themselves.
     """
     _, one, back = np.unique(words.prints(first, size), return_index=True, return_inverse=True)
-    code, sample = words.codes(), first[one][back]
+    code, sample = words.codes, first[one][back]
     same = words.group[first] == words.group[sample]
     for k in range(size):
         same &= code[first + k] == code[sample + k]
