@@ -14,7 +14,7 @@ WINDOW = 64
 OVERLAP = 12
 WIDTH, KEYS, HIDDEN, PARTS = 32, 16, 64, 64
 _SCALE = KEYS**-0.5
-_BATCH = 64
+_BATCH = 32
 _RATE = 0.015
 
 
@@ -126,7 +126,7 @@ def _inputs(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray,
     return own, previous
 
 
-def train(ids: np.ndarray, ends: np.ndarray, vocabulary: int, end_id: int, steps: int = 3000, seed: int = 7) -> dict:
+def train(ids: np.ndarray, ends: np.ndarray, vocabulary: int, end_id: int, steps: int = 2000, seed: int = 7) -> dict:
     """A network trained with Adam on texts of ``ids`` that stop at ``ends``, each closed by ``end_id``."""
     net = new_network(vocabulary, seed)
     if not len(ids):

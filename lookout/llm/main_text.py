@@ -34,6 +34,8 @@ VOID = "area base br col embed hr img input link meta param source track wbr".sp
 INLINE = "a abbr b cite code em font i img label mark q s small span strong sub sup time u".split()
 MARKED = ("article", "main")
 DEFAULT_WEIGHT, HEAVIEST, LIGHTEST = -2.0, -200.0, -0.2
+# The weights of text tags on pages whose authors marked their main content, for pages without any such mark.
+TEXT_WEIGHTS = dict.fromkeys("p br h1 h2 h3 h4 h5 h6 b i em strong".split(), LIGHTEST)
 # What a region counts that lies in an element hinting at surroundings, against one outside of it.
 LOWERED = 0.25
 
@@ -52,9 +54,10 @@ _SIBLINGS = {
     **dict.fromkeys(_ROWS, (_ROWS, ("table",))),
 }
 _RAW = r"script|style|noscript|template|textarea|iframe|svg"
+# Outside of quotes a tag ends before the next "<", so a broken page is still read in one pass.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|(?!<svg\b[^>]*/>)<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|(?!<svg\b[^<>]*/>)<({_RAW})\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -213,7 +216,7 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
 
     A tag costs more, the more often it lies outside the marked content rather
     than inside, counted over all pages.  Only HTML's own tag names are
-    counted, so the result is small.
+    counted, so the result is small.  Without labelled pages, ``TEXT_WEIGHTS`` hold.
     """
     prepare_workers(pages.sparkSession)
 
@@ -239,7 +242,7 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     found = pages.select("html").mapInArrow(count, "tag string, inside bigint, outside bigint")
     rows = found.groupBy("tag").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).collect()
     odds = {r["tag"]: np.log((r["o"] + 0.5) / (r["i"] + 0.5)) for r in rows}
-    return {tag: float(np.clip(-20 * x, HEAVIEST, LIGHTEST)) for tag, x in odds.items()}
+    return {tag: float(np.clip(-20 * x, HEAVIEST, LIGHTEST)) for tag, x in odds.items()} or TEXT_WEIGHTS
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

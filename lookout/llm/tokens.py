@@ -37,10 +37,9 @@ _JOINED = 1024
 
 
 class PieceEncoder:
-    """Encodes texts with one tokenizer file.
+    """Encodes texts with one tokenizer file, as the tokenizer itself does, but adds no special tokens.
 
-    Strings that name special tokens count as ordinary text, and no special
-    tokens are added.
+    A text that names a special token is encoded whole, since that token has an id of its own.
     """
 
     def __init__(self, path: str):
@@ -48,7 +47,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lower = self.tokenizer.normalizer is not None
         self.cut = re.compile(LOWER_CASE_PIECES if self.lower else BYTE_LEVEL_PIECES).findall
         self.known: dict[str, bytes] = {}
@@ -101,6 +100,8 @@ class PieceEncoder:
         odd = np.zeros(len(texts), bool)
         if not self.lower:
             odd = pc.match_substring_regex(texts, WIDE_GAP).to_numpy(zero_copy_only=False)
+        for token in self.special:
+            odd = odd | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         whole = [self.whole(texts[int(i)].as_py()) for i in np.flatnonzero(odd)]
         split = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ") if len(whole) else pc.split_pattern(texts, " ")
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()

@@ -71,18 +71,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def telling_features(toxic: np.ndarray, n_toxic: int, text: np.ndarray, n_text: int) -> np.ndarray:
+def telling_features(toxic: np.ndarray, n_toxic: int, text: np.ndarray, n_text: int, most: int = CHOSEN_FEATURES) -> np.ndarray:
     """Features that mark toxic text beyond chance, from how many documents of each sample have them.
 
     A feature counts if it is ``LEAST_LIFT`` times as frequent in toxic documents
     and its surplus there is less likely than ``exp(-EVIDENCE)`` (the binomial
-    large-deviation bound).  The strongest come first.
+    large-deviation bound).  The strongest come first, ``most`` at the most.
     """
     p, q = toxic / n_toxic, np.minimum((text + 0.5) / (n_text + 1), 1 - 1e-9)
     with np.errstate(divide="ignore", invalid="ignore"):
         surplus = np.where(p > 0, p * np.log(p / q), 0) + np.where(p < 1, (1 - p) * np.log((1 - p) / (1 - q)), 0)
     evidence = np.where(p >= LEAST_LIFT * q, n_toxic * surplus, 0)
-    chosen = np.argsort(-evidence, kind="stable")[:CHOSEN_FEATURES]
+    chosen = np.argsort(-evidence, kind="stable")[:most]
     return chosen[evidence[chosen] > EVIDENCE]
 
 
@@ -114,7 +114,7 @@ def fit_positive_unlabelled(toxic: np.ndarray, text: np.ndarray, prior: float) -
 
 
 def _sample(documents: DataFrame, ids: DataFrame, most: int, seed: int) -> list[np.ndarray]:
-    """Features of the texts of at most ``most`` of ``ids``, chosen by hash."""
+    """Features of the texts of at most ``most`` of ``ids``, chosen by hash; of rows that share an id, one counts."""
     order = F.xxhash64(F.lit(seed), "doc_id")
     chosen = ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     chosen = chosen.orderBy(order, "doc_id").limit(most)  # at most `most` ids, so they can be broadcast
@@ -127,26 +127,37 @@ def _sample(documents: DataFrame, ids: DataFrame, most: int, seed: int) -> list[
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary())], ["f"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-    return [np.frombuffer(r[0], "<i4") for r in texts.mapInArrow(run, "f binary").limit(2 * most).collect()]
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, seed: int = 42) -> ToxicityModel:
+    texts = texts.join(F.broadcast(chosen), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")).select("text")
+    return [np.frombuffer(r[0], "<i4") for r in texts.mapInArrow(run, "f binary").collect()]
+
+
+def fit_toxicity(
+    documents: DataFrame,
+    labels: DataFrame,
+    seed: int = 42,
+    toxic_sample: int = TOXIC_SAMPLE,
+    text_sample: int = TEXT_SAMPLE,
+    features: int = CHOSEN_FEATURES,
+) -> ToxicityModel:
     """Fit on confirmed toxic documents and unlabelled text, both outside the held-out fold.
 
+    At most ``toxic_sample`` toxic and ``text_sample`` other documents are read, and ``features`` features kept.
+
     The class prior is the toxic share of all labels outside that fold.  Without
-    any toxic example the model scores every text 0.
+    any toxic example the model scores every text 0; where all labels are
+    toxic, the prior stays just below one.
     """
     prepare_workers(documents.sparkSession)
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    toxic = _sample(documents, known.where("toxic = 1"), TOXIC_SAMPLE, seed) if prior else []
+    prior = min(prior, 0.999)
+    toxic = _sample(documents, known.where("toxic = 1"), toxic_sample, seed) if prior else []
     size = 1 << FEATURE_BITS
     if not toxic:
         return ToxicityModel(np.zeros(size), -30.0, 0.0)
-    text = _sample(documents, documents.where(~held_out(F.col("doc_id"))).select("doc_id"), TEXT_SAMPLE, seed + 1)
+    text = _sample(documents, documents.where(~held_out(F.col("doc_id"))).select("doc_id"), text_sample, seed + 1)
     in_toxic, in_text = [np.bincount(np.concatenate(x), minlength=size) for x in (toxic, text)]
-    chosen = telling_features(in_toxic, len(toxic), in_text, len(text))
+    chosen = telling_features(in_toxic, len(toxic), in_text, len(text), features)
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ def _record_id(page_id, digest) -> F.Column:
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *cut), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, target: str, revisit_bytes: int = REVISIT_BYTES) -> None:
+def write_archive(
+    pages: DataFrame, target: str, revisit_bytes: int = REVISIT_BYTES, captured: datetime | None = None
+) -> None:
     """Write one WARC record per row of ``pages`` (``page_id, url, html``) under the folder ``target``.
 
     ``target/payloads`` holds every distinct payload once, keyed by its
@@ -35,7 +39,9 @@ def write_archive(pages: DataFrame, target: str, revisit_bytes: int = REVISIT_BY
     with the largest ``page_id`` is the response and the others revisit it;
     smaller payloads are always responses.
 
-    A null html counts as empty.  Rows that repeat the largest ``page_id`` with
+    Every record bears the time ``captured`` (in UTC), by default that of this call.
+
+    A null html counts as empty, and an empty table gives an empty archive.  Rows that repeat the largest ``page_id`` with
     the same payload tie, and all of them are responses.  A null ``page_id``
     never wins over another; among null ids only, all are responses.
     """
@@ -59,7 +65,9 @@ def write_archive(pages: DataFrame, target: str, revisit_bytes: int = REVISIT_BY
         F.lit(f"WARC/1.1{LINE_END}"),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", _record_id(F.col("page_id"), F.col("strong"))),
+        _header("WARC-Date", F.lit(f"{captured or datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")),
         _header("WARC-Target-URI", F.col("url")),
+        _header("Content-Type", F.when(~revisit, "text/html")),
         _header("X-Page-ID", F.col("page_id")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.lower("sha1"))),
         _header("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),

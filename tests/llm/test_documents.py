@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lookout.llm import grammar_store, license_scan, mixing, packing, simhash, toxicity
@@ -42,7 +43,6 @@ def none(spark):
 
 def ids_of(name: str, text: str | None) -> np.ndarray:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
 
 
@@ -196,6 +196,8 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert ((held.doc_id % 8 == 0) == (held.predicted == 1)).mean() > 0.98
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity_scores(extra, labels).agg({"score": "max"}).first()[0] < 0.5
+    all_toxic = table.select("doc_id", F.lit(1).alias("toxic"))
+    assert toxicity.toxicity_scores(table.select("doc_id", "text"), all_toxic).where("score BETWEEN 0 AND 1").count() == table.count()
     assert toxicity.toxicity_scores(none, labels).count() == 0
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import time
 
 import numpy as np
 
@@ -25,6 +27,7 @@ def test_archive_round_trip(spark, scratch_dir):
         assert (r.record_type, r.refers_to) == (("revisit", 7) if revisit else ("response", None))
         header, _, body = bytes(r.record).partition(b"\r\n\r\n")
         assert body == (b"" if revisit else payload) + b"\r\n\r\n"
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", header)
         assert f"Content-Length: {len(body) - 4}".encode() in header.split(b"\r\n")
     assert web_archive.archived_pages(spark.createDataFrame([], PAGES)).count() == 0
 
@@ -113,3 +116,26 @@ def test_vector_groups(spark, monkeypatch):
     assert (found.component_id[:400] == component).all()
     assert (found.n_links[400:] == 0).all() and found.kept[400:].all()
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_broken_pages_are_read_in_one_pass():
+    for part in ("a <b ", "<b \"", "<svg ", "<! ", "<b a='x' ", "<!-- "):
+        begin = time.perf_counter()
+        main_text.main_text("<p>" + part * (1_000_000 // len(part)), main_text.TEXT_WEIGHTS)
+        assert time.perf_counter() - begin < 30
+
+
+def test_short_blocks_without_labelled_pages(spark):
+    long = " ".join(["word"] * 40)
+    page = f"<h1>Short title</h1><p>{long}</p><p>One two.</p><p>Three four.</p>"
+    table = spark.createDataFrame([(1, None, page, "s", 1)], PAGES)
+    assert main_text.extract_main_text(table).first().text == f"Short title\n\n{long}\n\nOne two.\n\nThree four."
+
+
+def test_best_region_equals_exhaustive_search():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        scores = rng.integers(-6, 7, rng.integers(1, 25)).astype(float).tolist()
+        start, end = main_text.best_region(scores)
+        best = max(sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1))
+        assert sum(scores[start:end]) == best
