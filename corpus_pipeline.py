@@ -30,14 +30,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     kept = stored(groups.where("doc_id = component_id").select("doc_id"), "kept-documents")
     row = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(1)))
-    return docs.join(kept, "doc_id", "left_semi").withColumn("_row", row).where("_row = 1").select(docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").withColumn("_row", row).where("_row = 1").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix takes it, each time as a row of its own."""
     taken = stored(mixing.mix_sources(docs).where("repeats > 0").select("doc_id", "repeats"), "mixed-documents")
     taken = taken.withColumnRenamed("repeats", "_repeats")
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
+    repeated = docs.join(taken.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
     return repeated.select(docs.columns)
 
 
