@@ -1,36 +1,24 @@
 """Uploaded archives and CSV exports into the five source tables.
 
-``stage_archives`` reads ZIP archives with the ``binaryFile`` source; each
-archive is one task, which opens it in memory, routes every member whose name
-ends (ignoring case) in ``logon.csv``, ``file.csv``, ``device.csv``,
-``auth.csv`` or ``emails.csv`` to its source, and parses it in chunks with
-pandas' CSV reader.  Rows leave the task as ``kind, archive, member, row_no``
-plus the record as JSON text, so any header is accepted.  ``staged_sources``
-turns those rows back into typed source tables (aliases resolved later by
-the jobs).  ``read_csv_sources`` does the same for loose CSV files, read by
-Spark's CSV source, and ``read_uploads`` joins both for a folder that holds
-archives and loose files.
+``stage_archives`` reads the CSV members of ZIP archives, each in a task of its
+own, as ``kind, archive, member, row_no`` plus the record as JSON text, so any
+header is accepted.  ``staged_sources`` turns those rows back into typed source
+tables (aliases resolved later by the jobs).  ``read_csv_sources`` does the same
+for loose CSV files, read by Spark's CSV source, and ``read_uploads`` joins both
+for a folder that holds archives and loose files.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lookout.session import run_dir, ship_library
+from lookout.sources.archives import HEADER_ROW, NULL_TOKEN, STAGED, ArchiveMembers, route
 from lookout.sources.storage import hadoop_fs
-from lookout.sources.tables import LogSources, normalize_columns
+from lookout.sources.tables import SCHEMAS, LogSources, normalize_columns
 
-# Member-name suffix (lower-cased) -> source kind.
-SUFFIXES = {"logon.csv": "logon", "file.csv": "file", "device.csv": "device", "auth.csv": "auth", "emails.csv": "email"}
-CHUNK_ROWS = 50_000
-# Field text that stands for a missing value; an empty field stays an empty string.
-NULL_TOKEN = "\\N"
 _TIME_FORMATS = (
     "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -38,59 +26,12 @@ _TIME_FORMATS = (
     "M/d/yyyy H:mm",
 )
 
-_STAGED = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("row_no", T.LongType()),
-        T.StructField("record", T.StringType()),
-    ]
-)
-
-
-def route(name: str) -> str | None:
-    low = name.lower()
-    for suffix, kind in SUFFIXES.items():
-        if low.endswith(suffix):
-            return kind
-    return None
-
-
-def _expand(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for member in zf.namelist():
-                    kind = route(member)
-                    if kind is None:
-                        continue
-                    row_no = 0
-                    with zf.open(member) as fh:
-                        reader = pd.read_csv(
-                            fh, dtype=str, keep_default_na=False, na_values=[NULL_TOKEN], chunksize=CHUNK_ROWS
-                        )
-                        for chunk in reader:
-                            records = chunk.to_json(orient="records", lines=True, force_ascii=False)
-                            lines = records.rstrip("\n").split("\n") if records else []  # other line ends belong to the text
-                            yield pd.DataFrame(
-                                {
-                                    "kind": kind,
-                                    "archive": path,
-                                    "member": member,
-                                    "row_no": range(row_no, row_no + len(lines)),
-                                    "record": lines,
-                                }
-                            )
-                            row_no += len(lines)
-
 
 def stage_archives(spark: SparkSession, archives: str) -> DataFrame:
-    """One row per CSV record of every routed member of the ZIP archives at ``archives``."""
+    """One row per CSV record, and one per header, of every routed member of the ZIP archives below ``archives``."""
     ship_library(spark)
-    found = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    blobs = found.load(archives)
-    return blobs.select("path", "content").mapInPandas(_expand, _STAGED)
+    spark.dataSource.register(ArchiveMembers)
+    return spark.read.format(ArchiveMembers.name()).load(archives)
 
 
 def _typed(kind: str, df: DataFrame) -> DataFrame:
@@ -105,23 +46,22 @@ def _typed(kind: str, df: DataFrame) -> DataFrame:
 
 
 def staged_sources(staged: DataFrame) -> LogSources:
-    """Typed source tables from staged records; a kind with no records is absent.
+    """Typed source tables from staged records; a kind without any member is absent.
 
-    The header of each kind is taken from its records' keys (a small list
-    gathered on the driver); records are then parsed with ``from_json``.
+    The columns of each kind are those of its members' headers (a small list
+    gathered on the driver); records are then parsed with ``from_json``.  A kind
+    whose members are all empty is a table without rows.
     """
-    keys = {
-        r["kind"]: r["keys"]
-        for r in staged.select("kind", F.explode(F.json_object_keys("record")).alias("k"))
-        .groupBy("kind")
-        .agg(F.array_sort(F.collect_set("k")).alias("keys"))
-        .collect()
-    }
+    headers = staged.where(F.col("row_no") == HEADER_ROW).select("kind", F.json_object_keys("record").alias("keys"))
+    found = headers.groupBy("kind").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("keys")))).alias("keys"))
     frames = {}
-    for kind, cols in keys.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        rows = staged.where(F.col("kind") == kind).select(F.from_json("record", schema).alias("r")).select("r.*")
-        frames[kind] = _typed(kind, rows)
+    for kind, columns in found.collect():
+        if not columns:
+            frames[kind] = staged.sparkSession.createDataFrame([], SCHEMAS[kind])
+            continue
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        rows = staged.where((F.col("kind") == kind) & (F.col("row_no") > HEADER_ROW))
+        frames[kind] = _typed(kind, rows.select(F.from_json("record", schema).alias("r")).select("r.*"))
     return LogSources(**frames)
 
 
@@ -136,8 +76,7 @@ def _loose_files(spark: SparkSession, root: str) -> dict[tuple[str, str], list[s
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
             header = reader.readLine()
             reader.close()
-            if header:
-                found.setdefault((kind, header), []).append(file.toString())
+            found.setdefault((kind, header or ""), []).append(file.toString())
     return found
 
 
@@ -153,11 +92,15 @@ def _stack(parts: list[tuple[str, DataFrame]]) -> LogSources:
 def read_csv_sources(spark: SparkSession, root: str) -> LogSources:
     """Loose CSV exports under ``root`` (any depth), routed by file-name suffix.
 
-    Files of one source may differ in the order of their columns.  Fields may
+    Files of one source may differ in the order of their columns, and one
+    without even a header is a table without rows.  Fields may
     hold line breaks, so each file is read by one task.
     """
     parts = []
-    for (kind, _), paths in sorted(_loose_files(spark, root).items()):
+    for (kind, header), paths in sorted(_loose_files(spark, root).items()):
+        if not header:
+            parts.append((kind, spark.createDataFrame([], SCHEMAS[kind])))
+            continue
         reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue=NULL_TOKEN)
         parts.append((kind, _typed(kind, reader.csv(paths))))
     return _stack(parts)
@@ -170,5 +113,5 @@ def read_uploads(spark: SparkSession, root: str) -> LogSources:
     """
     target = run_dir(spark, "unpacked")
     stage_archives(spark, root).write.partitionBy("kind").parquet(target)
-    packed = staged_sources(spark.read.schema(_STAGED).parquet(target))
+    packed = staged_sources(spark.read.schema(STAGED).parquet(target))
     return _stack([*packed.present().items(), *read_csv_sources(spark, root).present().items()])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 from lookout.operators import features as fe
-from lookout.sources.staging import NULL_TOKEN, read_csv_sources, route
+from lookout.sources.archives import NULL_TOKEN, route
+from lookout.sources.staging import read_csv_sources, read_uploads, stage_archives
 from lookout.sources.tables import LogSources, capped, normalize_columns, read_sources, read_table
 from tests.conftest import data_dir
 
@@ -51,3 +53,32 @@ def test_absent_table_and_cap(spark, tmp_path):
     assert capped(src.logon, 10).count() == 10
     only_mail = LogSources(email=src.email)
     assert list(fe.domain_features(only_mail)) == ["ENRON"]
+
+
+def test_every_archive_member_is_read_by_a_task_of_its_own(spark, tmp_path):
+    """Made-up uploads: members with rows, with a header only and with nothing at all."""
+    members = {
+        "a/logon.csv": 'user,time,activity,pc\nu1,2025-01-06 09:00:00,Logon,"p\n1"\n\\N,2025-01-06 10:00:00,"",p2\n',
+        "b/LOGON.CSV": "time,user\n2025-01-07 09:00:00,u2\n",
+        "device.csv": "user,time,action\n",
+        "file.csv": "",
+        "notes.txt": "user\nx\n",
+    }
+    (tmp_path / "deep").mkdir()
+    with zipfile.ZipFile(tmp_path / "deep" / "logs.ZIP", "w") as packed:
+        for name, text in members.items():
+            packed.writestr(name, text)
+    (tmp_path / "emails.csv").write_text("")
+    staged = stage_archives(spark, str(tmp_path))
+    assert staged.rdd.getNumPartitions() == 4
+    src = read_uploads(spark, str(tmp_path))
+    assert set(src.present()) == {"logon", "file", "device", "email"}
+    assert [src.get(k).count() for k in ("logon", "file", "device", "email")] == [3, 0, 0, 0]
+    rows = {(r.user, r.pc, r.activity) for r in src.logon.collect()}
+    assert rows == {("u1", "p\n1", "Logon"), (None, "p2", ""), ("u2", None, None)}
+    assert list(fe.domain_features(src)) == ["CERT", "ENRON"]
+
+
+def test_folder_without_archives(spark, tmp_path):
+    assert stage_archives(spark, str(tmp_path)).count() == 0
+    assert read_uploads(spark, str(tmp_path)).present() == {}
