@@ -349,7 +349,7 @@ def _write_all(outputs: list[tuple[DataFrame, str, str]]) -> None:
     def write(item):
         df, target, fmt = item
         if fmt == "csv":
-            storage.write_csv_folder(df, target)
+            storage.add_csv_version(df, target)
         else:
             storage.write_parquet_folder(df, target)
 
@@ -370,21 +370,21 @@ def _mapping_text(enriched: DataFrame) -> DataFrame:
 
 
 def export_fused_decisions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every fused decision to ``fused_decisions`` (headered CSV); return what was written."""
+    """Write every fused decision to ``fused_decisions`` (headered CSV), as its newest version; return what was written."""
     fused = _detection(spark, base_dir).fused
     target = f"{out_dir or run_dir(spark, 'export')}/fused_decisions"
-    storage.write_csv_folder(fused, target)
-    log.info("wrote %s", target)
-    return storage.read_csv_folder(spark, target, fused.schema)
+    version = storage.add_csv_version(fused, target)
+    log.info("wrote %s", version)
+    return storage.read_csv_folder(spark, version, fused.schema)
 
 
 def export_mitre_mapping(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write fused decisions with indicators and JSON tags to ``mitre_mapping``; return what was written."""
+    """Write fused decisions with indicators and JSON tags to ``mitre_mapping``, as its newest version; return what was written."""
     text = _mapping_text(D.enrich(_detection(spark, base_dir)))
     target = f"{out_dir or run_dir(spark, 'export')}/mitre_mapping"
-    storage.write_csv_folder(text, target)
-    log.info("wrote %s", target)
-    return storage.read_csv_folder(spark, target, text.schema)
+    version = storage.add_csv_version(text, target)
+    log.info("wrote %s", version)
+    return storage.read_csv_folder(spark, version, text.schema)
 
 
 def detect_explain_export(spark: SparkSession, base_dir: str) -> DataFrame:

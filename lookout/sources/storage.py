@@ -74,6 +74,37 @@ def write_csv_folder(df: DataFrame, target: str) -> None:
     publish(df.sparkSession, staged, target)
 
 
+def add_csv_version(df: DataFrame, target: str) -> str:
+    """Write ``df`` as the newest version of the result ``target`` and return the version's folder.
+
+    Versions are folders below ``target``, and one appears whole, by a single
+    rename.  So ``latest_version`` finds a complete result at any time, and
+    whoever still reads an earlier version keeps it.
+    """
+    spark = df.sparkSession
+    fs, folder, jvm = hadoop_fs(spark, target)
+    fs.mkdirs(folder)
+    staged = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    df.write.options(**CSV_OPTIONS).option("emptyValue", '""').csv(staged)
+    number = max((int(name.split("-")[1]) for name in _versions(spark, target)), default=0) + 1
+    version = f"{target.rstrip('/')}/version-{number:09d}-{uuid.uuid4().hex[:8]}"
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(version)):
+        raise OSError(f"could not publish {staged} as {version}")
+    return version
+
+
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    fs, folder, _ = hadoop_fs(spark, target)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(name for name in names if name.startswith("version-"))
+
+
+def latest_version(spark: SparkSession, target: str) -> str | None:
+    """The folder of the newest complete version of a result, or ``None`` before the first."""
+    versions = _versions(spark, target)
+    return f"{target.rstrip('/')}/{versions[-1]}" if versions else None
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """What ``write_csv_folder`` wrote."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(path)

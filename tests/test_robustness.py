@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lookout.operators import features as fe
 from lookout.operators import forest, graph
@@ -71,6 +73,29 @@ def test_exports_read_back_exactly(spark, scratch_dir):
     assert sorted(map(tuple, storage.read_csv_folder(spark, target, frame.schema).collect())) == rows
 
 
+def test_readers_find_one_whole_result_while_it_is_replaced(spark, scratch_dir):
+    target = f"{scratch_dir}/replaced"
+    assert storage.latest_version(spark, target) is None
+    frame = spark.range(0, 40, 1, 4)
+    storage.add_csv_version(frame.withColumn("run", F.lit(0)), target)
+    done, seen = threading.Event(), []
+
+    def poll():
+        while not done.is_set():
+            found = storage.read_csv_folder(spark, storage.latest_version(spark, target), "id long, run int").collect()
+            seen.append((len(found), len({r.run for r in found})))
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for run in range(1, 12):  # more than nine, so that names must sort as numbers
+        storage.add_csv_version(frame.withColumn("run", F.lit(run)), target)
+    done.set()
+    reader.join()
+    assert set(seen) == {(40, 1)}
+    last = storage.read_csv_folder(spark, storage.latest_version(spark, target), "id long, run int")
+    assert {r.run for r in last.collect()} == {11}
+
+
 def test_changed_tables_are_seen(spark, scratch_dir):
     known, made = {}, []
     folder = f"{scratch_dir}/changing"
