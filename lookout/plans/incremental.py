@@ -3,9 +3,10 @@
 ``WeeklyFeatureStore`` ingests log batches as they arrive.  Each batch's raw
 rows are appended to a raw store partitioned by week (once per batch id);
 the user-weeks the batch touches are recomputed from all rows seen so far,
-reading only the touched weeks' partitions, and merged into the keyed
-feature table under the batch id.  Replaying a batch appends nothing and
-merges identical rows, so the table does not change.
+reading only the touched weeks' partitions, and appended under the batch id.
+The current table holds the newest row of each user-week.  Replaying a batch
+appends nothing, so the table does not change.  Batches come in ascending
+order of their ids.
 
 ``build_resumable`` writes the feature table one unit (a domain) at a time:
 a finished unit is renamed into a progress folder, which a restarted build
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from lookout.functions import week_start
 from lookout.operators import features as fe
-from lookout.sources.keyed_table import KeyedTable
-from lookout.sources.storage import hadoop_fs, exists, publish
+from lookout.sources.batches import append_batch, newest_rows
+from lookout.sources.storage import exists, hadoop_fs, publish
 from lookout.sources.tables import SCHEMAS, LogSources, normalize_columns
 
 DOMAIN_SOURCES = {"CERT": ["logon", "file", "device"], "LANL": ["auth"], "ENRON": ["email"]}
@@ -35,23 +36,18 @@ class WeeklyFeatureStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.table = KeyedTable(spark, f"{self.path}/features", ["domain", "user", "week"], ["domain", "week"])
+        self.features = f"{self.path}/features"
 
     def _raw(self, kind: str) -> str:
         return f"{self.path}/raw/{kind}"
 
     def _append_raw(self, kind: str, df: DataFrame, batch_id: int) -> None:
-        target = f"{self._raw(kind)}/batch={batch_id}"
-        if exists(self.spark, target):
-            return
         df = normalize_columns(df, kind)
         if kind == "email":
             rows = fe.email_messages(df).select(*df.columns, F.col("week").alias("_week"))
         else:
             rows = df.withColumn("_week", week_start("time"))
-        staged = f"{self.path}/raw/._staging-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy("_week").parquet(staged)
-        publish(self.spark, staged, target)
+        append_batch(rows, self._raw(kind), batch_id, ["_week"])
 
     def _seen(self, kind: str, weeks: DataFrame) -> DataFrame:
         """All raw rows of ``kind`` so far in the given weeks (partition-pruned); none for a source not seen yet."""
@@ -95,15 +91,12 @@ class WeeklyFeatureStore:
         updates = parts[0]
         for p in parts[1:]:
             updates = updates.unionByName(p)
-        updates = updates.persist()
-        try:
-            self.table.merge(updates, batch_id)
-        finally:
-            updates.unpersist()
+        append_batch(updates, self.features, batch_id)
 
     def current(self) -> DataFrame | None:
-        cur = self.table.current()
-        return None if cur is None else cur.select("domain", "user", "week", "key", "features")
+        """``domain, user, week, key, features`` of every user-week so far; ``None`` before the first batch."""
+        rows = newest_rows(self.spark, self.features, ["domain", "user", "week"])
+        return rows and rows.select("domain", "user", "week", "key", "features")
 
 
 # --------------------------------------------------------------------------- resumable build

@@ -518,26 +518,23 @@ def approx_top_dst_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_cert_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Desktop features maintained by a stream over the three logs, read after all input is consumed."""
     folder = run_dir(spark, "stream-cert")
-    _, table = streaming_features.run_cert_features(
-        spark, base_dir, streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
-    )
-    return streaming_features.current_cert(table)
+    run = streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
+    streaming_features.run_cert_features(spark, base_dir, run)
+    return streaming_features.current_cert(spark, run)
 
 
 def stream_auth_features(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-auth")
-    _, table = streaming_features.run_auth_features(
-        spark, base_dir, streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
-    )
-    return streaming_features.current_auth(table)
+    run = streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
+    streaming_features.run_auth_features(spark, base_dir, run)
+    return streaming_features.current_auth(spark, run)
 
 
 def stream_email_features(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-email")
-    _, table = streaming_features.run_email_features(
-        spark, base_dir, streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table"), f"{folder}/quarantine"
-    )
-    return streaming_features.current_email(table)
+    run = streaming_features.StreamRun(f"{folder}/checkpoint", f"{folder}/table")
+    streaming_features.run_email_features(spark, base_dir, run, f"{folder}/quarantine")
+    return streaming_features.current_email(spark, run)
 
 
 def stream_ingest_cert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keyed table merges, incremental feature upkeep and the resumable build."""
+"""Appended batches, incremental feature upkeep and the resumable build."""
 
 from __future__ import annotations
 
@@ -9,33 +9,24 @@ from pyspark.sql import functions as F
 
 from lookout.operators import features as fe
 from lookout.plans.incremental import WeeklyFeatureStore, build_resumable
-from lookout.sources.keyed_table import KeyedTable
+from lookout.sources.batches import append_batch, newest_rows
 from lookout.sources.tables import LogSources, read_sources
 from tests.conftest import data_dir
 
 W1, W2 = dt.date(2025, 1, 6), dt.date(2025, 1, 13)
 
 
-def test_keyed_table_merge_and_replay(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "kt"), ["user", "week"], ["week"])
-    schema = "user string, week date, n bigint"
-    t.merge(spark.createDataFrame([("a", W1, 1), ("b", W1, 2), ("a", W2, 3)], schema), 0)
-    t.merge(spark.createDataFrame([("a", W1, 10), ("c", W1, 5)], schema), 1)
-    cur = {(r.user, r.week): r.n for r in t.current().collect()}
-    assert cur == {("a", W1): 10, ("b", W1): 2, ("c", W1): 5, ("a", W2): 3}
-    # Replaying batch 1 with other rows changes nothing: that version is already published.
-    t.merge(spark.createDataFrame([("a", W1, 99)], schema), 1)
-    assert {(r.user, r.week): r.n for r in t.current().collect()} == cur
-
-
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "kt"), ["user", "week"], ["week"], buckets=8)
-    schema = "user string, week date, n bigint"
-    t.merge(spark.createDataFrame([(f"u{i}", W1, i) for i in range(100)], schema), 0)
-    t.merge(spark.createDataFrame([("u7", W1, 700)], schema), 1)
-    assert len(list((tmp_path / "kt").glob("week=*/bucket=*/v=0"))) == 8
-    assert len(list((tmp_path / "kt").glob("week=*/bucket=*/v=1"))) == 1
-    assert {r.user: r.n for r in t.current().collect()} == {f"u{i}": i for i in range(100)} | {"u7": 700}
+def test_newest_rows_and_replay(spark, tmp_path):
+    path, keys, schema = str(tmp_path / "table"), ["user", "week"], "user string, week date, n bigint"
+    assert newest_rows(spark, path, keys) is None
+    append_batch(spark.createDataFrame([("a", W1, 1), ("b", W1, 2), ("a", W2, 3), (None, W2, 4)], schema), path, 9)
+    append_batch(spark.createDataFrame([("a", W1, None), ("c", W1, 5)], schema), path, 10)
+    append_batch(spark.createDataFrame([], schema), path, 11)
+    want = {("a", W1): None, ("b", W1): 2, ("c", W1): 5, ("a", W2): 3, (None, W2): 4}
+    assert {(r.user, r.week): r.n for r in newest_rows(spark, path, keys).collect()} == want
+    # A replayed batch changes nothing, whatever it holds.
+    append_batch(spark.createDataFrame([("a", W1, 99)], schema), path, 10)
+    assert {(r.user, r.week): r.n for r in newest_rows(spark, path, keys).collect()} == want
 
 
 def test_store_matches_whole_build_with_replay(spark, tmp_path):

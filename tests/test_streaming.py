@@ -69,18 +69,18 @@ def test_feature_streams_survive_restart(spark, staged):
     sf.run_email_features(spark, src_dir, run_e, quarantine, files_per_trigger=1)
     # The stream stops; the rest of the pieces arrive (with a repeated piece), and it restarts.
     _stage(base, src_dir, pieces=6, upto=7)
-    _, tc = sf.run_cert_features(spark, src_dir, run_c, files_per_trigger=2)
-    _, ta = sf.run_auth_features(spark, src_dir, run_a, files_per_trigger=2)
-    _, te = sf.run_email_features(spark, src_dir, run_e, quarantine, files_per_trigger=2)
+    sf.run_cert_features(spark, src_dir, run_c, files_per_trigger=2)
+    sf.run_auth_features(spark, src_dir, run_a, files_per_trigger=2)
+    sf.run_email_features(spark, src_dir, run_e, quarantine, files_per_trigger=2)
     whole = read_sources(spark, src_dir)
     cert_cols = ["user", "week", *fe.CERT_FEATURES]
-    assert _as_set(sf.current_cert(tc), cert_cols) == _as_set(
+    assert _as_set(sf.current_cert(spark, run_c), cert_cols) == _as_set(
         fe.cert_weekly_features(whole.logon, whole.file, whole.device), cert_cols
     )
     auth_cols = ["user", "week", *fe.LANL_FEATURES]
-    assert _as_set(sf.current_auth(ta), auth_cols) == _as_set(fe.auth_weekly_features(whole.auth), auth_cols)
+    assert _as_set(sf.current_auth(spark, run_a), auth_cols) == _as_set(fe.auth_weekly_features(whole.auth), auth_cols)
     mail_cols = ["user", "week", "emails", "kw_hits"]
-    got = {(r.user, r.week): r for r in sf.current_email(te).collect()}
+    got = {(r.user, r.week): r for r in sf.current_email(spark, run_e).collect()}
     want = {(r.user, r.week): r for r in fe.email_weekly_features(whole.email).collect()}
     assert got.keys() == want.keys()
     for k in want:
@@ -90,8 +90,9 @@ def test_feature_streams_survive_restart(spark, staged):
     msgs = fe.email_messages(whole.email)
     assert set_aside == msgs.where(F.col("user").isNull() | F.col("sent_at").isNull()).count()
     # A restart with nothing new changes nothing.
-    _, tc2 = sf.run_cert_features(spark, src_dir, run_c)
-    assert _as_set(sf.current_cert(tc2), cert_cols) == _as_set(sf.current_cert(tc), cert_cols)
+    before = _as_set(sf.current_cert(spark, run_c), cert_cols)
+    sf.run_cert_features(spark, src_dir, run_c)
+    assert _as_set(sf.current_cert(spark, run_c), cert_cols) == before
 
 
 def test_ingest_and_alerts(spark, staged):
