@@ -16,12 +16,26 @@ from lookout.llm.license_texts import LICENSE_TEXTS
 from lookout.llm.tables import prepare_workers
 
 COVERAGE = 0.8
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+# A version's "v" is a word of its own.
+_WORD = re.compile(r"[vV](?=\d)|[^\W_]+(?:[.-][^\W_]+)*")
+_SAME = {
+    "v": "version",
+    "licence": "license",
+    "licenced": "licensed",
+    "released": "licensed",
+    "distributed": "licensed",
+}
 NOTICES = "doc_id bigint, license string, coverage double, matched int, begin bigint, end bigint"
 
 
+def plain(word: str) -> str:
+    """A word as it is compared: in lower case, with one word for those that notices use alike."""
+    low = word.lower().removesuffix(".0")
+    return _SAME.get(low, low)
+
+
 def words(text: str) -> list[str]:
-    return [w.lower() for w in _WORD.findall(text)]
+    return [plain(w) for w in _WORD.findall(text)]
 
 
 def longest_rise(values: Sequence[int]) -> list[int]:
@@ -67,24 +81,65 @@ def align(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+class Wording:
+    """One wording of a licence and the runs of its words that must occur unbroken (``[[marked]]`` in its text)."""
+
+    def __init__(self, license: str, text: str):
+        self.license, self.words, self.fixed = license, [], []
+        for i, part in enumerate(re.split(r"\[\[|\]\]", text)):
+            begin = len(self.words)
+            self.words += words(part)
+            if i % 2:
+                self.fixed.append((begin, len(self.words)))
+
+    def signs(self, coverage: float) -> list[int]:
+        """Positions of words of which one occurs wherever the wording does."""
+        if self.fixed:
+            return [max(range(*self.fixed[0]), key=lambda k: len(self.words[k]))]
+        need, chosen, n = len(self.words) - ceil(coverage * len(self.words)) + 1, set(), 0
+        for word, count in sorted(Counter(self.words).items(), key=lambda x: (-len(x[0]), x[0])):
+            if n < need:
+                chosen.add(word)
+                n += count
+        return [k for k, word in enumerate(self.words) if word in chosen]
+
+    def match(self, text: Sequence[str], at: int, sign: int) -> list[tuple[int, int]]:
+        """Aligned positions of the wording and of ``text``, whose word ``at`` is the wording's word ``sign``."""
+        slack, start = len(self.words) // 4 + 1, at - sign
+        first, last = max(0, start - slack), start + len(self.words) + slack
+        if not self.fixed:
+            return [(i, first + j) for i, j in align(self.words, text[first:last])]
+        begin, end = self.fixed[0]
+        if start + begin < 0 or text[start + begin : start + end] != self.words[begin:end]:
+            return []
+        before = align(self.words[:begin], text[first : start + begin])
+        after = align(self.words[end:], text[start + end : last])
+        pairs = [(i, first + j) for i, j in before] + [(i, start + i) for i in range(begin, end)]
+        pairs += [(end + i, start + end + j) for i, j in after]
+        place = dict(pairs)
+        whole = all(place.get(k, -1) == place.get(b, -2) + k - b for b, e in self.fixed[1:] for k in range(b, e))
+        return pairs if whole else []
+
+
 class LicenseScanner:
-    """Finds every wording of which a text holds at least ``coverage``."""
+    """Finds every wording of which a text holds at least ``coverage`` and all marked words."""
 
-    def __init__(self, texts: dict[str, str] = LICENSE_TEXTS, coverage: float = COVERAGE):
+    def __init__(self, texts: dict[str, str | list[str]] = LICENSE_TEXTS, coverage: float = COVERAGE):
         self.coverage = coverage
-        self.wordings = {name: words(text) for name, text in texts.items()}
-        # So few words may be missing that at least one of these occurs wherever the wording does.
-        self.signs: dict[str, list[tuple[str, int]]] = {}
-        for name, wording in self.wordings.items():
-            need, chosen, n = len(wording) - ceil(coverage * len(wording)) + 1, set(), 0
-            for word, count in sorted(Counter(wording).items(), key=lambda x: (-len(x[0]), x[0])):
-                if n < need:
-                    chosen.add(word)
-                    n += count
-            for k, word in enumerate(wording):
-                if word in chosen:
-                    self.signs.setdefault(word, []).append((name, k))
-        self.hint = sorted(self.signs)
+        self.signs: dict[str, list[tuple[Wording, int]]] = {}
+        hints = set()
+        for name, wordings in texts.items():
+            for text in [wordings] if isinstance(wordings, str) else wordings:
+                wording = Wording(name, text)
+                places = wording.signs(coverage)
+                for k in places:
+                    self.signs.setdefault(wording.words[k], []).append((wording, k))
+                hints |= {frozenset(wording.words[slice(*wording.fixed[0])])} if wording.fixed else {
+                    frozenset([wording.words[k]]) for k in places
+                }
+        # Sets of words of which one occurs wherever any wording does; "version" has a short form.
+        self.hints = {frozenset(h - {"version"}) for h in hints}
+        self.hints = [sorted(h, key=len, reverse=True) for h in self.hints if not any(o < h for o in self.hints)]
 
     def scan(self, text: str) -> list[tuple[str, float, int, int, int]]:
         """``license, coverage, matched words, begin, end`` of each wording found, in text order.
@@ -92,40 +147,42 @@ class LicenseScanner:
         Positions count code points.  Where wordings overlap, the one with
         more matched words is reported.
         """
-        low = text.lower()
-        if not any(w in low for w in self.hint):
+        low = text.lower().replace("licence", "license")
+        if not any(all(w in low for w in hint) for hint in self.hints):
             return []
-        spans = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+        spans = [(m.start(), m.end()) for m in _WORD.finditer(text)]
+        said = [plain(text[a:b]) for a, b in spans]
         found, tried = [], set()
-        for at, (word, _, _) in enumerate(spans):
-            for name, k in self.signs.get(word, ()):
-                wording = self.wordings[name]
-                slack = len(wording) // 4 + 1
-                key = (name, (at - k) // slack)
-                if key in tried:
-                    continue
-                tried.add(key)
-                first = max(0, (at - k) - slack)
-                part = [s[0] for s in spans[first : at - k + len(wording) + 2 * slack]]
-                pairs = align(wording, part)
-                if len(pairs) >= self.coverage * len(wording):
-                    begin, end = first + pairs[0][1], first + pairs[-1][1]
-                    found.append((len(pairs), len(pairs) / len(wording), name, spans[begin][1], spans[end][2]))
+        for at, word in enumerate(said):
+            for wording, k in self.signs.get(word, ()):
+                if not wording.fixed:
+                    key = (wording, (at - k) // (len(wording.words) // 4 + 1))
+                    if key in tried:
+                        continue
+                    tried.add(key)
+                pairs = wording.match(said, at, k)
+                if pairs and len(pairs) >= self.coverage * len(wording.words):
+                    begin, end = spans[pairs[0][1]][0], spans[pairs[-1][1]][1]
+                    found.append((len(pairs), len(pairs) / len(wording.words), wording.license, begin, end))
         kept: list[tuple] = []
-        for f in sorted(found, key=lambda f: (-f[0], f[4] - f[3], f[3], f[2])):
+        for f in sorted(found, key=lambda f: (-f[0], -f[1], f[4] - f[3], f[3], f[2])):
             if all(f[4] <= k[3] or f[3] >= k[4] for k in kept):
                 kept.append(f)
         return [(name, share, n, begin, end) for n, share, name, begin, end in sorted(kept, key=lambda f: f[3])]
 
 
 def scan_licenses(
-    documents: DataFrame, texts: dict[str, str] = LICENSE_TEXTS, coverage: float = COVERAGE
+    documents: DataFrame, texts: dict[str, str | list[str]] = LICENSE_TEXTS, coverage: float = COVERAGE
 ) -> DataFrame:
     """One row for every licence wording found in ``documents`` (``doc_id, text``).
 
     ``license`` names the wording, ``coverage`` is the share of its words that
     align with the text, ``matched`` their number, and ``begin`` and ``end``
-    delimit them in code points.  Null and empty texts hold none.
+    delimit them in code points.  Of overlapping wordings, the one with more
+    matched words counts, then the one matched more fully.  ``texts`` gives each
+    licence one or several wordings; words in ``[[double brackets]]`` must occur
+    unbroken.  Null and empty texts hold none, and an empty table gives none.
+    Repeated rows are each scanned.
     """
     prepare_workers(documents.sparkSession)
 

@@ -1,10 +1,85 @@
-"""Wordings of common software and content licences, as they appear in files and pages."""
+"""Wordings of common software and content licences, as they appear in files and pages.
 
-LICENSE_TEXTS = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "MIT notice": "Released under the MIT License.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+Words in double brackets tell a licence from its relatives: its name, variant
+and version, or a clause that the others lack.
+"""
+
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+    the distribution."""
+_BSD_NAMES = """3. [[Neither the name of]] the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+    THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Licences by the names that notices give them.
+_NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
+    "Unlicense": ["The Unlicense"],
+}
+_GNU = {"GPL": ("", (2, 3)), "LGPL": ("Lesser ", (2.1, 3)), "AGPL": ("Affero ", (3,))}
+_CC = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+
+
+def _notices() -> dict[str, list[str]]:
+    """Short notices of every licence, by its name."""
+    names = dict(_NAMES)
+    for short, (kind, versions) in _GNU.items():
+        whole = f"GNU {kind}General Public License"
+        names[short] = [whole, f"GNU {short}"]
+        for n in versions:
+            names[f"{short}-{float(n)}"] = [f"{x}{v}{n}" for x in (whole, f"GNU {short}") for v in (" version ", " ")]
+    for terms in _CC_LICENSES:
+        spelled = "-".join(_CC[t] for t in terms.split("-"))
+        for n in ("3.0", "4.0"):
+            names[f"CC-{terms}-{n}"] = [f"CC {terms} {n}", f"CC-{terms} {n}", f"Creative Commons {spelled} {n}"]
+    notices = {name: [f"Licensed under the [[{x}]]" for x in known] for name, known in names.items()}
+    for name in names:
+        if name[-1].isdigit() or name in ("MIT", "ISC", "Unlicense") or name.startswith("BSD-"):
+            endings = ("", "-only", "-or-later") if name.split("-")[0] in _GNU else ("",)
+            notices[name] += [f"[[SPDX-License-Identifier: {name}{ending}]]" for ending in endings]
+    return notices
+
+
+def _gnu_header(kind: str, version: float) -> str:
+    return f"""This program is free software: you can redistribute it and/or modify it under the terms of the
+        [[GNU {kind}General Public License as published]] by the Free Software Foundation, either
+        [[version {version} of the License]], or (at your option) any later version. This program is distributed in the hope
+        that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS
+        FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details."""
+
+
+LICENSE_TEXTS: dict[str, str | list[str]] = {
+    **{f"{name} notice": wordings for name, wordings in _notices().items()},
+    **{
+        f"{short}-{float(n)}-or-later": _gnu_header(kind, n) for short, (kind, versions) in _GNU.items() for n in versions
+    },
+    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]. If a copy of the
+        MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have [[dedicated all copyright]] and related and
+        neighboring rights to this software to the public domain worldwide. This software is distributed without any
+        warranty. You should have received a copy of the CC0 Public Domain Dedication along with this software.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
+        any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the
+        author or authors of this software dedicate any and all copyright interest in the software to the public domain.""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -16,20 +91,15 @@ LICENSE_TEXTS = {
         ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
         OTHER DEALINGS IN THE SOFTWARE.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE
+        hereby granted, [[provided that the above copyright notice]] and this permission notice appear in all copies. THE
         SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
         IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
         DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
         PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
         WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    "Apache-2.0": """Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
         on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
         for the specific language governing permissions and limitations under the License.""",
-    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
-        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
-        GNU General Public License for more details.""",
 }

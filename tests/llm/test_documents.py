@@ -210,3 +210,38 @@ def test_licenses(spark, none):
     found = [(r.doc_id, r.license, texts[r.doc_id][r.begin : r.end]) for r in license_scan.scan_licenses(table).collect()]
     assert sorted(found) == [(0, "MIT", changed[:-1]), (1, "MIT notice", notice[:-1]), (1, "MIT notice", notice[:-1])]
     assert license_scan.scan_licenses(none).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("Released under the BSD License.", "BSD notice"),
+        ("Distributed under the 3-clause BSD licence", "BSD-3-Clause notice"),
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0 notice"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 notice"),
+        ("licensed under a Creative Commons Attribution-ShareAlike 3.0 licence", "CC-BY-SA-3.0 notice"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0 notice"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0 notice"),
+        ("Licensed under the GNU General Public License v3.0", "GPL-3.0 notice"),
+        ("Licensed under the GNU General Public License.", "GPL notice"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1 notice"),
+        ("It is licensed under the GNU Affero General Public License version 3", "AGPL-3.0 notice"),
+        ("Licensed under the Mozilla Public License, v. 2.0", "MPL-2.0 notice"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0 notice"),
+        ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0 notice"),
+        ("Released under CC0 1.0", "CC0-1.0 notice"),
+        ("released under the MIT or some other License", None),
+        ("licensed under the Apache License, Version 1.1", None),
+    ],
+)
+def test_license_notices_name_variant_and_version(text, license):
+    found = [f[0] for f in license_scan.LicenseScanner().scan(f"See below. {text} Some more words follow.")]
+    assert found == ([license] if license else [])
+
+
+def test_whole_license_texts_are_told_apart():
+    scanner = license_scan.LicenseScanner()
+    for name, text in license_scan.LICENSE_TEXTS.items():
+        if isinstance(text, str):
+            text = text.replace("[[", "").replace("]]", "")
+            assert [(f[0], f[1]) for f in scanner.scan(f"Copyright 2020 A. Person. {text} int main")] == [(name, 1.0)]
