@@ -4,30 +4,36 @@ The network is dense ``d - h - 8 - h - d`` with ``h = max(16, 2d)``, ReLU
 after the first three layers and a linear output, fitted to reproduce the
 standardised features with mean squared error and Adam.
 
-Training keeps the rows distributed and moves only the parameters (a few
-hundred numbers).  Every domain is spread over a fixed number of shards by a
-seeded hash, whatever its size.  Each epoch is one Spark job: every shard
-starts from the current parameters and Adam moments, runs one epoch of
-mini-batch Adam over its rows as they stream by, and the driver averages the
-few returned parameter vectors weighted by shard rows.  A task holds one Arrow
-batch of rows at a time; mini-batches are drawn in a seeded order within it.
-The same pass measures the incoming model's loss on the shard's train and
-validation rows, so the loss history costs no extra job.
+Training is one Spark job.  The rows of a domain are dealt by a seeded hash into
+shards of about ``shard_rows``, and every task holds some shards in memory for
+all epochs.  In an epoch, each shard starts from the
+current parameters and Adam moments and runs mini-batch Adam over its rows.
+The tasks then exchange the sums of their shards' parameters (a few hundred
+numbers), weighted by rows, and all go on from the average.  Sums are taken in
+pairs of neighbouring shards, pairs of pairs and so on, so the result is the same
+to the last bit for any number of tasks.
+
+A domain that fits one shard is trained by one task without any exchange.  Only
+if a domain has more, the stage is a barrier stage: it starts once all its tasks
+have a free slot, an exchange takes up to a second, and Spark refuses it on
+clusters with dynamic allocation.
 """
 
 from __future__ import annotations
 
+import base64
+import json
 import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import BarrierTaskContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lookout.operators.features import DOMAINS
-from lookout.session import ship_library
+from lookout.session import ship_library, task_slots
 
 
 @dataclass
@@ -38,7 +44,9 @@ class AutoencoderConfig:
     bottleneck: int = 8
     hidden: int | None = None
     seed: int = 42
-    shards: int = 4  # per domain, at every size
+    shard_rows: int = 1 << 16
+    max_shards: int = 64  # per domain
+    tasks: int | None = None  # at most; all free slots if None
     restore_best: bool = True
     beta1: float = 0.9
     beta2: float = 0.999
@@ -146,55 +154,77 @@ class TrainedAutoencoder:
     epoch_params: dict[str, list[np.ndarray]] = field(default_factory=dict)
 
 
-_SHARD_RESULT = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("n_val", T.LongType()),
-        T.StructField("sse_train", T.DoubleType()),
-        T.StructField("sse_val", T.DoubleType()),
-        T.StructField("steps", T.LongType()),
-        T.StructField("theta", T.ArrayType(T.DoubleType())),
-        T.StructField("m", T.ArrayType(T.DoubleType())),
-        T.StructField("v", T.ArrayType(T.DoubleType())),
-    ]
-)
+_EPOCHS = "domain string, epoch int, train_loss double, val_loss double, theta array<double>"
 
 
-def _epoch_fn(state_bc, epoch: int, cfg: AutoencoderConfig, sizes: dict[str, list[int]]):
-    """One epoch over one shard; the shard's rows arrive in batches in a fixed order."""
+def pairwise_sum(parts: list[np.ndarray]) -> np.ndarray:
+    """The sum of a power of two of vectors, by halves; equal for any division into aligned blocks."""
+    while len(parts) > 1:
+        parts = [a + b for a, b in zip(parts[::2], parts[1::2])]
+    return parts[0]
 
-    def run(batches):
-        domain = None
-        rows, sse, steps = [0, 0], [0.0, 0.0], 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if domain is None:
-                domain, shard = pdf["domain"].iloc[0], int(pdf["shard"].iloc[0])
-                sz = sizes[domain]
-                incoming, m, v, t = state_bc.value[domain]
-                theta = incoming
-                rng = np.random.default_rng([cfg.seed, DOMAINS.index(domain), epoch, shard])
-            x, role = np.stack(pdf["z"].to_numpy()), pdf["role"].to_numpy()
-            errors = row_errors(incoming, sz, x) * sz[0]
-            for r in (0, 1):
-                rows[r] += int((role == r).sum())
-                sse[r] += float(errors[role == r].sum())
-            if epoch <= cfg.epochs and (role == 0).any():
-                theta, m, v, after = adam_epoch(theta, m, v, t, x[role == 0], rng, cfg, sz)
-                steps += after - t
-                t = after
-        if domain is not None:
-            result = (domain, shard, *rows, *sse, steps, theta.tolist(), m.tolist(), v.tolist())
-            yield pd.DataFrame([result], columns=_SHARD_RESULT.fieldNames())
 
-    return run
+def _power_of_two(n: float) -> int:
+    """The largest power of two up to ``n``, at least 1."""
+    return 1 << max(0, int(n).bit_length() - 1)
+
+
+def _holder(shard, shards: int, domain: int, tasks: int):
+    """The task holding a shard: neighbours stay together, and domains with few shards start at different tasks."""
+    return (shard * tasks // shards + domain) % tasks
 
 
-def _weighted(results, weights, name: str) -> np.ndarray:
-    return sum(wi * np.asarray(r[name], dtype=float) for wi, r in zip(weights, results))
+def _train(cfg: AutoencoderConfig, sizes: dict[str, list[int]], shards: dict[str, int], tasks: int):
+    """The work of one task; the holder of a domain's first shard returns its model and losses of every epoch."""
+    shared = [d for d, n in shards.items() if n > 1]
+
+    def run(batches):
+        me, held = TaskContext.get().partitionId(), {}
+        for frame in batches:
+            for key, rows in frame.groupby(["domain", "shard", "role"]):
+                held.setdefault(key, []).append(np.stack(rows["z"].to_numpy()))
+        mine = {d: [s for s in range(n) if _holder(s, n, DOMAINS.index(d), tasks) == me] for d, n in shards.items()}
+        rows = {
+            (d, s, role): np.concatenate(held.pop((d, s, role), [np.zeros((0, sizes[d][0]))]))
+            for d, own in mine.items()
+            for s in own
+            for role in (0, 1)
+        }
+        state = {}
+        for d in shards:
+            theta = init_params(sizes[d], cfg.seed + DOMAINS.index(d))
+            state[d] = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
+        found = []
+        # The pass after the last epoch only measures its model.
+        for epoch in range(1, cfg.epochs + 2):
+            sums = {}
+            for d, own in mine.items():
+                parts = []
+                for s in own:
+                    train, held_back = rows[d, s, 0], rows[d, s, 1]
+                    losses = [row_errors(state[d][0], sizes[d], x).sum() for x in (train, held_back)]
+                    after = state[d]
+                    if epoch <= cfg.epochs:
+                        rng = np.random.default_rng([cfg.seed, DOMAINS.index(d), epoch, s])
+                        after = adam_epoch(*after, train, rng, cfg, sizes[d])
+                    parts.append(np.r_[len(train) * np.r_[after], len(train), len(held_back), losses])
+                if parts:
+                    sums[d] = pairwise_sum(parts)
+            if shared:
+                told = {d: (mine[d][0], base64.b64encode(sums[d]).decode()) for d in shared if d in sums}
+                everyone = [json.loads(message) for message in BarrierTaskContext.get().allGather(json.dumps(told))]
+                for d in shared:
+                    blocks = sorted(m[d] for m in everyone if d in m)
+                    sums[d] = pairwise_sum([np.frombuffer(base64.b64decode(text)) for _, text in blocks])
+            for d, total in sums.items():
+                n_train, n_val, train_loss, val_loss = total[-4:]
+                if epoch > 1 and 0 in mine[d]:
+                    found.append((d, epoch - 1, train_loss / max(1, n_train), val_loss / max(1, n_val), state[d][0]))
+                theta, m, v = np.split(total[:-5] / max(1, n_train), 3)
+                state[d] = (theta, m, v, round(total[-5] / max(1, n_train)))
+        yield pd.DataFrame(found, columns=["domain", "epoch", "train_loss", "val_loss", "theta"])
+
+    return run
 
 
 def train_autoencoders(
@@ -211,62 +241,34 @@ def train_autoencoders(
     domains = sorted(train_counts, key=DOMAINS.index)
     dims = {r["domain"]: r["d"] for r in rows.groupBy("domain").agg(F.max(F.size("z")).alias("d")).collect()}
     sizes = {d: layer_sizes(dims[d], cfg.hidden, cfg.bottleneck) for d in domains}
-    position = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("domain")).cast("int") - 1
+    shards = {d: min(cfg.max_shards, _power_of_two(train_counts[d] / cfg.shard_rows)) for d in domains}
+    tasks = _power_of_two(min(cfg.tasks or task_slots(spark), max(len(domains), *shards.values()), cfg.max_shards))
+    known = F.create_map(*[F.lit(x) for d in domains for x in (d, shards[d])])
+    place = F.create_map(*[F.lit(x) for d in domains for x in (d, DOMAINS.index(d))])
+    first = F.floor(F.col("shard") * tasks / known[F.col("domain")])
     data = (
         rows.where(F.col("split").isin("train", "validation") & F.col("domain").isin(*domains))
         .select(
             "domain",
-            F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), F.lit(cfg.shards)).cast("int").alias("shard"),
+            F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), known[F.col("domain")]).cast("int").alias("shard"),
             F.when(F.col("split") == "train", 0).otherwise(1).alias("role"),
             F.col("rank").alias("ord"),
             "z",
         )
-        .repartitionById(len(domains) * cfg.shards, position * cfg.shards + F.col("shard"))
+        .repartitionById(tasks, F.pmod(first + place[F.col("domain")], F.lit(tasks)).cast("int"))
         .sortWithinPartitions("ord")
-        .persist()
     )
-    state = {}
+    epochs = data.mapInPandas(_train(cfg, sizes, shards, tasks), _EPOCHS, barrier=max(shards.values()) > 1).toPandas()
+    history, params, epoch_params = [], {}, {}
     for d in domains:
-        theta = init_params(sizes[d], cfg.seed + DOMAINS.index(d))
-        state[d] = (theta, np.zeros_like(theta), np.zeros_like(theta), 0)
-    history, epoch_params, steps = [], {d: [] for d in domains}, dict.fromkeys(domains, 0)
-    try:
-        # The pass after the last epoch only measures its model.
-        for epoch in range(1, cfg.epochs + 2):
-            bc = spark.sparkContext.broadcast(state)
-            results = data.mapInPandas(_epoch_fn(bc, epoch, cfg, sizes), _SHARD_RESULT).collect()
-            bc.unpersist()
-            state = {}
-            for d in domains:
-                rs = sorted((r for r in results if r["domain"] == d), key=lambda r: r["shard"])
-                n_tr, n_va = sum(r["n_train"] for r in rs), sum(r["n_val"] for r in rs)
-                if epoch > 1:
-                    history.append(
-                        {
-                            "domain": d,
-                            "epoch": epoch - 1,
-                            "train_loss": sum(r["sse_train"] for r in rs) / max(1, n_tr * sizes[d][0]),
-                            "val_loss": sum(r["sse_val"] for r in rs) / max(1, n_va * sizes[d][0]),
-                        }
-                    )
-                w = np.array([r["n_train"] for r in rs], dtype=float) / n_tr
-                t = steps[d] = steps[d] + int(round(sum(wi * r["steps"] for wi, r in zip(w, rs))))
-                state[d] = (_weighted(rs, w, "theta"), _weighted(rs, w, "m"), _weighted(rs, w, "v"), t)
-                if epoch <= cfg.epochs:
-                    epoch_params[d].append(state[d][0])
-    finally:
-        data.unpersist()
-    hist = pd.DataFrame(history)
-    params = {}
-    best_flags = []
-    for d in domains:
-        h = hist[hist["domain"] == d]
-        best_epoch = int(h.loc[h["val_loss"].idxmin(), "epoch"]) if cfg.restore_best else cfg.epochs
-        best_flags += [(d, e, e == best_epoch) for e in h["epoch"]]
-        params[d] = epoch_params[d][best_epoch - 1]
-    flags = pd.DataFrame(best_flags, columns=["domain", "epoch", "best"])
-    hist = hist.merge(flags, on=["domain", "epoch"])
-    return TrainedAutoencoder(sizes=sizes, params=params, history=hist, epoch_params=epoch_params)
+        mine = epochs[epochs["domain"] == d].sort_values("epoch")
+        epoch_params[d] = [np.asarray(theta, dtype=float) for theta in mine["theta"]]
+        best = int(mine["val_loss"].to_numpy().argmin()) if cfg.restore_best else cfg.epochs - 1
+        params[d] = epoch_params[d][best]
+        history.append(mine.drop(columns="theta").assign(best=np.arange(len(mine)) == best))
+    return TrainedAutoencoder(
+        sizes=sizes, params=params, history=pd.concat(history, ignore_index=True), epoch_params=epoch_params
+    )
 
 
 def history_frame(spark, model: TrainedAutoencoder) -> DataFrame:

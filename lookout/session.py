@@ -96,3 +96,9 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the session's executors can run at once."""
+    context = spark.sparkContext._jsc.sc()
+    return context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())

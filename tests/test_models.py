@@ -149,6 +149,16 @@ def test_sharded_training_is_deterministic(spark):
         assert np.allclose(a.params[d], b.params[d])
 
 
+def test_training_does_not_depend_on_the_number_of_tasks(spark):
+    df, counts = _correlated(spark, n=600, outliers=0), {"CERT": 480, "LANL": 480}
+    one, two, four = (
+        AE.train_autoencoders(df, counts, AE.AutoencoderConfig(epochs=3, shard_rows=60, tasks=n)) for n in (1, 2, 4)
+    )
+    for d in counts:
+        assert (one.params[d] == two.params[d]).all() and (one.params[d] == four.params[d]).all()
+    assert one.history.equals(two.history) and one.history.equals(four.history)
+
+
 # --------------------------------------------------------------------------- isolation forest
 
 
