@@ -3,7 +3,9 @@
 A unit vector is rotated at random and only the signs of its coordinates are
 kept.  The correction ``fit``, the inner product of the rotated vector with its
 code, makes the estimate from the code unbiased, and the error of an estimate
-is rarely larger than ``CONFIDENCE`` standard deviations.
+is rarely larger than ``CONFIDENCE`` standard deviations.  Vectors may be
+rotated into a space of more dimensions, so that their codes have more bits:
+four times the bits halve the error.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ def usable(vector: Column) -> Column:
 
 
 @cache
-def rotation(dim: int, seed: int = 42) -> np.ndarray:
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dim, dim)))
-    return q * np.sign(np.diag(r))
+def rotation(dim: int, bits: int, seed: int = 42) -> np.ndarray:
+    """A random rotation of ``bits`` dimensions, as far as vectors of ``dim`` components need it."""
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, bits)))
+    return (q * np.sign(np.diag(r)))[:dim]
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -35,17 +38,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def encode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed sign bits and ``fit`` of unit vectors."""
-    turned = units @ rotation(units.shape[1])
-    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(1) / np.sqrt(units.shape[1])
+def encode(units: np.ndarray, widening: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Packed sign bits, ``widening`` for every component, and ``fit`` of unit vectors."""
+    bits = units.shape[1] * widening
+    turned = units @ rotation(units.shape[1], bits)
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(1) / np.sqrt(bits)
 
 
-def estimates(codes: np.ndarray, fit: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of every coded vector with every unit vector, and each coded vector's error bound."""
+def estimates(
+    codes: np.ndarray, fit: np.ndarray, units: np.ndarray, widening: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of every unit vector (rows) with every coded one, and each coded vector's error bound."""
     dim = units.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dim).astype(np.float32) * 2 - 1
-    turned = (units @ rotation(dim)).astype(np.float32) / np.float32(np.sqrt(dim))
-    found = (signs @ turned.T) / fit[:, None].astype(np.float32)
-    bound = CONFIDENCE * np.sqrt(np.maximum(1 - fit**2, 0) / (fit**2 * max(dim - 1, 1))) + 1e-5
+    bits = dim * widening
+    signs = np.unpackbits(codes, axis=1, count=bits).astype(np.float32) * 2 - 1
+    signs /= (fit[:, None] * np.sqrt(bits)).astype(np.float32)
+    found = (units @ rotation(dim, bits)).astype(np.float32) @ signs.T
+    bound = CONFIDENCE * np.sqrt(np.maximum(1 - fit**2, 0) / (fit**2 * max(bits - 1, 1))) + 1e-5
     return found, bound

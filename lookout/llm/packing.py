@@ -17,10 +17,9 @@ from lookout.llm.tokens import encoder
 SEQUENCE = 2048
 # Costs in padding tokens: of ending a sequence within a document at a sentence end, and within a sentence.
 SENTENCE_CUT = 1
-WORD_CUT = 16
-SPAN = 3
-# So many tokens apart at least are the places offered for a cut, document ends aside.
-CUT_GRID = 32
+WORD_CUT = 64
+# A span holds at most so many sequences.
+SPAN = 2
 SEGMENT_IDS = 1 << 19
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -94,16 +93,16 @@ def windows(ends: np.ndarray, sentences: np.ndarray, size: int, word_cut: int, l
     """End positions of the sequences over one run of documents; ``last`` if no more follow.
 
     Otherwise the final, perhaps short, span is left out for the next run.
+    Every end of a document or sentence may close a sequence.  Only a sentence
+    longer than a sequence is also offered places within it, 32 to a sequence.
     """
     total = int(ends[-1])
-    sentences = sentences[np.diff(sentences // CUT_GRID, prepend=-1) > 0]
     places = np.unique(np.r_[0, sentences, ends])
-    gaps = np.flatnonzero(np.diff(places) > 4 * CUT_GRID)  # long sentences may be cut inside
-    if len(gaps):
-        places = np.unique(np.r_[places, *[np.arange(places[g], places[g + 1], CUT_GRID) for g in gaps]])
-    costs = np.full(len(places), float(word_cut))
-    costs[np.isin(places, sentences)] = SENTENCE_CUT
-    costs[np.isin(places, ends)] = 0
+    costs = np.where(np.isin(places, ends), 0.0, SENTENCE_CUT)
+    if len(long := np.flatnonzero(np.diff(places) > size)):
+        within = np.concatenate([np.arange(places[i], places[i + 1], max(1, size // 32))[1:] for i in long])
+        at = np.searchsorted(places, within)
+        places, costs = np.insert(places, at, within), np.insert(costs, at, word_cut)
     chosen = [0, *places[choose_cuts(places, costs, size, word_cut, last)].tolist()]
     stops = []
     for a, b in zip(chosen, chosen[1:]):
@@ -113,8 +112,8 @@ def windows(ends: np.ndarray, sentences: np.ndarray, size: int, word_cut: int, l
         stops = [x for x in stops if x <= begin] + (
             begin + np.cumsum(closing_lengths(total - begin, size, word_cut))
         ).tolist()
-    elif len(chosen) > 2:
-        stops = [s for s in stops if s <= chosen[-2]]
+    else:
+        stops = [s for s in stops if s <= chosen[-2]] or stops[:-1] or stops
     return np.array(stops, np.int64)
 
 

@@ -13,7 +13,7 @@ from lookout.operators.components import connected_components
 from lookout.sources.storage import stored
 
 COSINE = 0.93
-BLOCK = 2048
+BLOCK = 8192
 _ROWS_AT_ONCE = 512
 
 
@@ -40,7 +40,7 @@ def _compare(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
     for k in range(0, len(x), _ROWS_AT_ONCE):
         at = slice(k, k + _ROWS_AT_ONCE)
         found, bound = estimates(codes[at], left["fit"].to_numpy()[at], y)
-        unsure = found + bound[:, None] >= cosine
+        unsure = found.T + bound[:, None] >= cosine
         if i == j:
             unsure &= ids[0][at][:, None] < ids[1][None, :]
         rows, columns = np.flatnonzero(unsure.any(1)), np.flatnonzero(unsure.any(0))
@@ -67,17 +67,21 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     ``kept`` marks the rows that are their own component's smallest.
 
     Equal vectors of a label are compared as one and their copies counted.  The
-    rest of a label is dealt into blocks of about two thousand, and every two
+    rest of a label is dealt into blocks of about eight thousand, and every two
     blocks meet in a task of their own.  There the codes' estimates rule out
     all pairs whose upper bound is below the threshold, and the others get
     their exact cosine in double precision.  Vectors that are null, zero or
     hold null or non-finite components link with nothing, nor do vectors of
-    different lengths or rows without an id.
+    different lengths or rows without an id.  Ids should be
+    unique: rows that repeat one are still compared each by its own vector, but
+    vectors whose smallest id is the same share their links.  An empty table
+    gives an empty result.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"), "label"
     )
-    mine = F.xxhash64("label", "v")
+    # Two hashes with unrelated seeds, together 128 bits, stand for a label and vector.
+    mine = F.struct(F.xxhash64("label", "v").alias("x"), F.xxhash64("v", "label").alias("y"))
     whole = rows.where("label IS NOT NULL AND vec_id IS NOT NULL")
     distinct = whole.groupBy("label", "v").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     coded = stored(coded_vectors(distinct), "vector-codes")
@@ -96,7 +100,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
         coded.join(more, "vec_id", "left")
         .join(components.withColumnRenamed("vertex", "vec_id"), "vec_id", "left")
         .select(
-            F.xxhash64("label", "v").alias("h"),
+            mine.alias("h"),
             (F.coalesce("more", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "vec_id").alias("component_id"),
         )

@@ -12,7 +12,9 @@ from lookout.llm.tables import prepare_workers
 from lookout.sources.storage import stored
 
 NEIGHBOURS = 20
-QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
+QUERY_BLOCK, VECTOR_BLOCK = 4096, 8192
+# Bits of code for every component.
+WIDENING = 4
 _QUERIES_AT_ONCE = 128
 
 
@@ -25,18 +27,18 @@ def _search(block: pd.DataFrame, k: int) -> pd.DataFrame:
         codes = np.stack([np.frombuffer(c, "u1") for c in data["code"]])
         fit, length = data["fit"].to_numpy(), data["length"].to_numpy()
         queries, names = np.stack(asked["v"].to_numpy()).astype(np.float64), asked["vec_id"].to_numpy()
+        many = min(k, len(data) - 1)
         for i in range(0, len(queries), _QUERIES_AT_ONCE):
             q = queries[i : i + _QUERIES_AT_ONCE]
-            found, bound = estimates(codes, fit, unit(q))
+            found, bound = estimates(codes, fit, unit(q), WIDENING)
+            most = (found + bound) * length * np.linalg.norm(q, axis=1)[:, None]
+            most[names[i : i + len(q), None] == ids] = -np.inf
+            # The exact scores of the best estimates set the bar that the others' upper bounds must reach.
+            first = np.argpartition(-most, many, axis=1)[:, : k + 1]
             for j, query in enumerate(q):
-                near, size = found[:, j] * length, np.linalg.norm(query)
-                most = (near + bound * length) * size
-                most[ids == names[i + j]] = -np.inf
-                # The exact scores of the best estimates set the bar that the others' upper bounds must reach.
-                first = np.argpartition(-most, min(k, len(most) - 1))[: k + 1]
-                first = first[most[first] > -np.inf]
-                bar = np.sort(x[first] @ query)[-k] if len(first) >= k else -np.inf
-                rest = np.flatnonzero((most >= bar - 1e-9 * abs(bar)) & (ids != names[i + j]))
+                good = first[j][most[j, first[j]] > -np.inf]
+                bar = np.sort(x[good] @ query)[-k] if len(good) >= k else -np.inf
+                rest = np.flatnonzero((most[j] >= bar - 1e-9 * abs(bar)) & (most[j] > -np.inf))
                 score = (x[rest] * query).sum(1)
                 top = np.lexsort((ids[rest], -score))[:k]
                 out.append(pd.DataFrame({"query_id": names[i + j], "vec_id": ids[rest][top], "score": score[top]}))
@@ -44,15 +46,15 @@ def _search(block: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(out) if out else empty
 
 
-def coded_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, v, dim, code, fit, length`` of the usable vectors of ``vec_id, v``."""
+def coded_vectors(vectors: DataFrame, widening: int = 1) -> DataFrame:
+    """``vec_id, v, dim, code, fit, length`` of the usable vectors of ``vec_id, v``; ``widening`` bits a component."""
     prepare_workers(vectors.sparkSession)
 
     def run(frames):
         for frame in frames:
             for dim, same in frame.groupby("dim"):
                 x = np.stack(same["v"].to_numpy()).astype(np.float64)
-                codes, fit = encode(unit(x))
+                codes, fit = encode(unit(x), widening)
                 yield same.assign(code=[c.tobytes() for c in codes], fit=fit, length=np.linalg.norm(x, axis=1))
 
     fields = ", ".join(f"{c} {t}" for c, t in vectors.dtypes)
@@ -74,14 +76,16 @@ def nearest(vectors: DataFrame, asks: Column, k: int = NEIGHBOURS) -> DataFrame:
     products of the original vectors in double precision; ties go to the
     smaller ``vec_id``.  Vectors that are null, zero or hold null or non-finite
     components, and rows without an id, take no part; vectors of different
-    lengths don't meet.
+    lengths don't meet.  Of rows that repeat an id, the smallest vector counts,
+    and an empty table gives an empty result.
     """
     rows = vectors.where("vec_id IS NOT NULL").select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("v"),
         F.coalesce(asks, F.lit(False)).alias("asks"),
     )
-    rows = stored(coded_vectors(rows), "search-codes")
+    rows = rows.where(usable(F.col("v"))).groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("asks").alias("asks"))
+    rows = stored(coded_vectors(rows, WIDENING), "search-codes")
     total, asked = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     across, down = -(-asked // QUERY_BLOCK) or 1, -(-total // VECTOR_BLOCK) or 1
     place = F.xxhash64("vec_id")

@@ -111,6 +111,17 @@ def test_cuts_are_optimal():
         assert total == best[12]
 
 
+def test_every_sentence_end_may_close_a_sequence():
+    # Sentences of 7 tokens fill sequences of 10 best when each ends one: no cut falls within a sentence.
+    sentences = np.arange(7, 71, 7)
+    assert packing.windows(np.array([70]), sentences, 10, 4, False).tolist() == sentences[:-1].tolist()
+    # A text without any sentence end is cut into full sequences, and nothing is lost before or after it.
+    stops = packing.windows(np.array([5, 1005, 1012]), np.array([], int), 10, 4, True)
+    assert stops[-1] == 1012 and np.diff(stops, prepend=0).max() == 10 and len(stops) <= 104
+    stops = packing.windows(np.array([1005]), np.array([], int), 10, 4, False).tolist()
+    assert stops == list(range(10, stops[-1] + 1, 10)) and stops[-1] >= 980
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:

@@ -101,6 +101,17 @@ def test_nearest_vectors(spark, monkeypatch):
     assert vector_search.nearest(table.limit(0), table["vec_id"] >= 0).count() == 0
 
 
+def test_vectors_with_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (3, [1.0, 0.0]), (None, [1.0, 0.0])]
+    table = spark.createDataFrame([(i, v, 1, 0.5) for i, v in rows], "vec_id long, embedding array<double>, label int, v double")
+    found = vector_search.nearest(table, table["vec_id"] == 1, k=20).collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(1, 1, 2, 1.0), (1, 2, 3, 0.0)]
+    groups = vector_dedup.near_duplicate_vectors(table).toPandas()
+    assert len(groups) == 6
+    assert sorted(zip(groups.vec_id.fillna(0), groups.component_id.fillna(0))) == [(0, 0), (1, 1), (1, 1), (2, 1), (3, 1), (3, 3)]
+    assert groups.n_links[groups.vec_id.isna()].tolist() == [0]
+
+
 def test_vector_groups(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 30)
     x, table = vectors(spark)
