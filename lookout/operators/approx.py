@@ -1,8 +1,10 @@
 """Cheap estimates for dashboards and threshold tuning at scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna sketch (``percentile_approx``); both aggregate with
-bounded state per group and merge partial results across partitions.
+Distinct counts use HyperLogLog and quantiles the Greenwald-Khanna sketch
+(``percentile_approx``); both aggregate with bounded state per group and merge
+partial results across partitions.  Where groups are few, the fixed buffers of
+``approx_count_distinct`` serve; where they are many and mostly small, so do
+the sketches of ``hll_sketch_agg``, which grow with what they have seen.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from lookout.operators.reports import top_by
 from lookout.sources.tables import TABLES, LogSources
 
 DISTINCT_RSD = 0.01
+# 2^13 registers: a standard error of about 1%.
+DISTINCT_LG_REGISTERS = 13
 QUANTILES = (0.5, 0.9, 0.95, 0.99)
 QUANTILE_ACCURACY = 10_000
 
@@ -38,14 +42,15 @@ def active_users(src: LogSources, rsd: float = DISTINCT_RSD) -> DataFrame:
     return out
 
 
-def distinct_hosts(auth: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_hosts(auth: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Estimated distinct source and destination hosts per user-week."""
+    hosts = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(lg_registers)))
     return (
         auth_attempts(auth)
         .groupBy("user", "week")
         .agg(
-            F.approx_count_distinct("src_host", rsd).alias("uniq_src_est"),
-            F.approx_count_distinct("dst_host", rsd).alias("uniq_dst_est"),
+            hosts("src_host").alias("uniq_src_est"),
+            hosts("dst_host").alias("uniq_dst_est"),
         )
     )
 
