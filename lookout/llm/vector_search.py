@@ -16,6 +16,8 @@ QUERY_BLOCK, VECTOR_BLOCK = 4096, 8192
 # Bits of code for every component.
 WIDENING = 4
 _QUERIES_AT_ONCE = 128
+# So many times the wanted neighbours are compared first.
+_FIRST = 4
 
 
 def _search(block: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -27,21 +29,24 @@ def _search(block: pd.DataFrame, k: int) -> pd.DataFrame:
         codes = np.stack([np.frombuffer(c, "u1") for c in data["code"]])
         fit, length = data["fit"].to_numpy(), data["length"].to_numpy()
         queries, names = np.stack(asked["v"].to_numpy()).astype(np.float64), asked["vec_id"].to_numpy()
-        many = min(k, len(data) - 1)
+        many = min(_FIRST * k, len(data))
         for i in range(0, len(queries), _QUERIES_AT_ONCE):
             q = queries[i : i + _QUERIES_AT_ONCE]
             found, bound = estimates(codes, fit, unit(q), WIDENING)
-            most = (found + bound) * length * np.linalg.norm(q, axis=1)[:, None]
+            most = (found + bound.astype(np.float32)) * length
             most[names[i : i + len(q), None] == ids] = -np.inf
             # The exact scores of the best estimates set the bar that the others' upper bounds must reach.
-            first = np.argpartition(-most, many, axis=1)[:, : k + 1]
-            for j, query in enumerate(q):
-                good = first[j][most[j, first[j]] > -np.inf]
-                bar = np.sort(x[good] @ query)[-k] if len(good) >= k else -np.inf
-                rest = np.flatnonzero((most[j] >= bar - 1e-9 * abs(bar)) & (most[j] > -np.inf))
-                score = (x[rest] * query).sum(1)
-                top = np.lexsort((ids[rest], -score))[:k]
-                out.append(pd.DataFrame({"query_id": names[i + j], "vec_id": ids[rest][top], "score": score[top]}))
+            first = np.argpartition(most, len(data) - many, axis=1)[:, -many:]
+            score = np.einsum("qnd,qd->qn", x[first], q)
+            score[np.isneginf(np.take_along_axis(most, first, 1))] = -np.inf
+            bar = np.sort(score, axis=1)[:, -k] if many >= k else np.full(len(q), -np.inf)
+            bar = (bar - 1e-6 * np.abs(bar)) / np.linalg.norm(q, axis=1)
+            asking, rest = np.nonzero((most >= bar[:, None]) & (most > -np.inf))
+            score = np.concatenate([(x[r] * y).sum(1) for y, r in zip(q, np.split(rest, np.searchsorted(asking, range(1, len(q)))))])
+            order = np.lexsort((ids[rest], -score, asking))
+            place = np.arange(len(order)) - np.searchsorted(asking, asking)
+            top = order[place < k]
+            out.append(pd.DataFrame({"query_id": names[i + asking[top]], "vec_id": ids[rest[top]], "score": score[top]}))
     empty = pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
     return pd.concat(out) if out else empty
 
