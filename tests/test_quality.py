@@ -140,6 +140,40 @@ def test_lateral_reach_on_tables_matches_bfs(spark, tables):
         assert (n_start, reach, hops) == (len(starts[(u, w)]), len(d), max(d.values(), default=0)), (u, w)
 
 
+def _ring(spark, n=400):
+    """A made-up week: a ring of hosts with a few shortcuts, and one user for each host."""
+    rows = [(f"u{i}", dt.date(2024, 1, 1), f"h{i}", f"h{(i + step) % n}", 1) for i in range(n) for step in (1, 7 + i % 40)]
+    attempts = spark.createDataFrame(rows, "user string, week date, src_host string, dst_host string, success int")
+    edges = defaultdict(set)
+    for _, _, a, b, _ in rows:
+        edges[a].add(b)
+    found = {f"u{i}": _bfs_reach(edges, [f"h{i}"]) for i in range(n)}
+    return attempts, {u: (1, len(d), max(d.values())) for u, d in found.items()}
+
+
+@pytest.mark.parametrize("pairs_per_task", [graph.PAIRS_PER_TASK, 10])
+def test_lateral_reach_of_small_and_large_weeks(spark, monkeypatch, pairs_per_task):
+    attempts, expected = _ring(spark)
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", pairs_per_task)
+    monkeypatch.setattr(graph, "USERS_PER_TASK", 150)
+    found = graph.lateral_reach(attempts, attempts.select("user", "week").distinct()).collect()
+    assert {r.user: (r.n_start, r.reach, r.max_hops) for r in found} == expected
+
+
+def test_lateral_reach_stores_no_more_than_pairs_and_results(spark, monkeypatch):
+    """Tables of reached hosts would have hosts times users entries."""
+    attempts, _ = _ring(spark)
+    stored, checkpoint = [], graph._checkpoint
+
+    def counted(df):
+        stored.append(checkpoint(df))
+        return stored[-1]
+
+    monkeypatch.setattr(graph, "_checkpoint", counted)
+    graph.lateral_reach(attempts, attempts.select("user", "week").distinct())
+    assert sum(df.count() for df in stored) <= 800 + 400 + 1
+
+
 def test_components_match_union_find(spark, tables):
     src, _ = tables
     attempts = src.auth.withColumn("week", F.date_trunc("week", "time").cast("date"))
