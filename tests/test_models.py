@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from lookout.operators.fusion import anomaly_rate, fuse, fuse_subsets
 from lookout.operators.prepare import SPLIT_USER_WEEKS_SQL, assign_split, check_split_sizes, standardize
 from lookout.operators.quantiles import exact_percentile
 from lookout.operators.reports import count_grid, histogram, top_by
+from lookout.operators.scoring import validation_thresholds
+from lookout.plans import detection
 from lookout.sources.tables import read_sources
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -159,6 +163,64 @@ def test_training_does_not_depend_on_the_number_of_tasks(spark):
     assert one.history.equals(two.history) and one.history.equals(four.history)
 
 
+def test_training_holds_one_shard_in_memory(monkeypatch):
+    """Eight shards of made-up rows take 29 MB; a task that has them all reads them one by one."""
+    frames = (
+        pd.DataFrame({"domain": "CERT", "shard": s, "role": 0, "z": list(np.random.default_rng(s).normal(size=(5000, 9)))})
+        for _ in range(10)
+        for s in range(8)
+    )
+
+    class OneTask:
+        get = classmethod(lambda cls: cls())
+        partitionId = staticmethod(lambda: 0)
+        allGather = staticmethod(lambda message: [message])
+
+    monkeypatch.setattr(AE, "TaskContext", OneTask)
+    monkeypatch.setattr(AE, "BarrierTaskContext", OneTask)
+    monkeypatch.setattr(AE, "_MEASURED_AT_ONCE", 1000, raising=False)
+    work = AE._train(AE.AutoencoderConfig(epochs=1), {"CERT": AE.layer_sizes(9)}, {"CERT": 8}, 1)
+    tracemalloc.start()
+    found = pd.concat(work(frames))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1 and found["train_loss"][0] > 0
+    assert peak < 15e6
+
+
+def test_every_row_is_scored_once(spark, monkeypatch):
+    rows = _correlated(spark, n=200, outliers=0).selectExpr("*", "key AS user", "DATE'2024-01-01' AS week")
+    sizes = {"CERT": AE.layer_sizes(4), "LANL": AE.layer_sizes(3)}
+    params = {d: AE.init_params(s, 1) for d, s in sizes.items()}
+    forests = IF.fit_forests(rows, {"CERT": 160, "LANL": 160}, IF.ForestConfig(trees=5))
+    calls, score_rows = spark.sparkContext.accumulator(0), detection.score_rows
+
+    def counted(df, *models):
+        def count(batches):
+            for batch in batches:
+                calls.add(len(batch))
+                yield batch
+
+        return score_rows(df.mapInPandas(count, df.schema), *models)
+
+    monkeypatch.setattr(detection, "score_rows", counted)
+    scored = detection.materialize(score_rows(rows.where("split != 'train'"), sizes, params, forests))
+    found = detection.score_everything(
+        detection.Detection(
+            prepared=detection.Prepared(per_domain={}, rows=rows, sizes={}, scaler=None),
+            autoencoder=AE.TrainedAutoencoder(sizes=sizes, params=params, history=None),
+            forests=forests,
+            scored=scored,
+            thresholds=validation_thresholds(scored),
+            signals=None,
+            fused=None,
+        )
+    ).collect()
+    assert len(found) == 400 and calls.value == 320
+    whole = {(r.domain, r.user): (r.ae_err, r.iso_raw) for r in score_rows(rows, sizes, params, forests).collect()}
+    assert {(r.domain, r.user): (r.ae_err, r.iso_raw) for r in found} == {k: pytest.approx(v) for k, v in whole.items()}
+
+
 # --------------------------------------------------------------------------- isolation forest
 
 
