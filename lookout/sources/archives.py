@@ -20,7 +20,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Member-name suffix (lower-cased) -> source kind.
 SUFFIXES = {"logon.csv": "logon", "file.csv": "file", "device.csv": "device", "auth.csv": "auth", "emails.csv": "email"}
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 2_000  # records may hold whole mails
 # Field text that stands for a missing value; an empty field stays an empty string.
 NULL_TOKEN = "\\N"
 # The number of the row that holds a member's column names; records count from 0.

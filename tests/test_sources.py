@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zipfile
 
 from lookout.operators import features as fe
+from lookout.sources import archives
 from lookout.sources.archives import NULL_TOKEN, route
 from lookout.sources.staging import read_csv_sources, read_uploads, stage_archives
 from lookout.sources.tables import LogSources, capped, normalize_columns, read_sources, read_table
@@ -82,3 +84,20 @@ def test_every_archive_member_is_read_by_a_task_of_its_own(spark, tmp_path):
 def test_folder_without_archives(spark, tmp_path):
     assert stage_archives(spark, str(tmp_path)).count() == 0
     assert read_uploads(spark, str(tmp_path)).present() == {}
+
+
+def test_archive_members_are_read_in_small_parts(tmp_path):
+    """Thirty megabytes of made-up mails, of which only a few are held at once."""
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED) as packed:
+        with packed.open("emails.csv", "w") as member:
+            member.write(b"file,message\n")
+            for i in range(30_000):
+                member.write(b"m%d,%s\n" % (i, b"made up " * 125))
+    reader = archives.MemberReader(str(tmp_path))
+    (member,) = reader.partitions()
+    tracemalloc.start()
+    numbers = [n for batch in reader.read(member) for n in batch["row_no"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert numbers == list(range(-1, 30_000))
+    assert peak < 25e6
