@@ -6,13 +6,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lookout.llm import grammar_store, license_scan, mixing, packing, simhash, toxicity
-from lookout.llm.tokens import tokenizer_file
+from lookout.llm.tokens import PieceEncoder, tokenizer_file
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven grey geese watch from the old stone bridge".split()
 DOCUMENTS = "doc_id long, text string, source string, size int, key string, fp string"
@@ -256,3 +257,15 @@ def test_whole_license_texts_are_told_apart():
         if isinstance(text, str):
             text = text.replace("[[", "").replace("]]", "")
             assert [(f[0], f[1]) for f in scanner.scan(f"Copyright 2020 A. Person. {text} int main")] == [(name, 1.0)]
+
+
+def test_encoder_keeps_few_of_many_words():
+    """Rare words, here half a million made-up ones, don't pile up in a worker's memory."""
+    coder = PieceEncoder(tokenizer_file("byte_bpe_50k.json"))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    most = 0
+    for first in range(0, 500_000, 50_000):
+        words = [f"{i:09d}".translate(letters) for i in range(first, first + 50_000)]
+        next(coder.encode(pa.array([" ".join(words)]), 1))
+        most = max(most, sum(len(w) for w in coder.known))
+    assert most < 4_600_000
