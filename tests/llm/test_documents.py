@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lookout.llm import grammar_store, license_scan, mixing, packing, simhash, toxicity
+from lookout.llm import grammar_store, license_scan, mixing, packing, simhash, tokens, toxicity
 from lookout.llm.tokens import PieceEncoder, tokenizer_file
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven grey geese watch from the old stone bridge".split()
@@ -42,8 +44,13 @@ def none(spark):
     return spark.createDataFrame([], DOCUMENTS)
 
 
+@cache
+def tokenizer_of(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def ids_of(name: str, text: str | None) -> np.ndarray:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer = tokenizer_of(name)
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
 
 
@@ -269,3 +276,25 @@ def test_encoder_keeps_few_of_many_words():
         next(coder.encode(pa.array([" ".join(words)]), 1))
         most = max(most, sum(len(w) for w in coder.known))
     assert most < 4_600_000
+
+
+def test_words_at_hand_stay_known(monkeypatch):
+    """A worker that forgets rare words to save memory doesn't encode the others again."""
+    monkeypatch.setattr(tokens, "CACHED_CHARS", 10)
+    coder = PieceEncoder(tokenizer_file("byte_bpe_50k.json"))
+    merge, merged = coder.model.tokenize, []
+    coder.model = SimpleNamespace(tokenize=lambda piece: merged.append(piece) or merge(piece))
+    for text in ("some common words", "some common words", "some other common words"):
+        next(coder.encode(pa.array([text]), 1))
+    assert merged == ["Ġsome", "Ġcommon", "Ġwords", "some", "Ġother"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_odd_texts_are_cut_as_the_tokenizer_does(name):
+    """Made-up texts of white space, apostrophes, digits and letters within and beyond Latin-1."""
+    parts = [*" \n\t\r\x0b\x0c\xa0\x85\x1c\x00'aé3²¼.$÷ßÉÿ日İ", "'s", "'re", "'LL", "'ve", " the", "22", "!!", "<|endoftext|>"]
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(rng.choice(parts, 9), rng.integers(0, 14))) for _ in range(3000)]
+    _, ids, ends = next(PieceEncoder(tokenizer_file(name)).encode(pa.array(texts), 1))
+    for text, found in zip(texts, np.split(ids, ends[:-1])):
+        assert (found == ids_of(name, text)).all(), repr(text)
